@@ -17,9 +17,10 @@ from isobar.functions.numeric import bucketize
 from isobar.functions import temporal
 from isobar.functions.text import strip_code_suffix as strip_suffix_expr
 from isobar.functions.text import title_case as title_case_expr
-from isobar.operators import audits, enrich, extremes, summaries, validation
+from isobar.operators import audits, enrich, extremes, geocode, summaries, validation
 from isobar.operators.ordering import sort_order, with_row_positions
-from isobar.sources import tables
+from isobar.session import output_dir
+from isobar.sources import csv_out, feed_files, parquet_io, tables
 
 READING_AND_LINEAGE = S.LINEAGE + S.READING_COLUMNS
 
@@ -312,3 +313,148 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.duplicate_file_detection(tables.feed_files(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- delivered files
+
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.spread(tables.feed_files(spark, tables_dir))
+
+
+def csv_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_files.contract_verdicts(_feed(spark, tables_dir)).select("file_name", "verdict", "data_lines")
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_files.scan_rows(_feed(spark, tables_dir)).drop("landed_at")
+
+
+def union_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanned observation rows and rows scanned from feed files, every row kept."""
+    obs = clean_observations(spark, tables_dir).select(
+        F.lit("observations").alias("origin"), F.col(S.SOURCE_FILE).alias("source"), S.LINE_NO, *S.READING_COLUMNS
+    )
+    scanned = csv_scan(spark, tables_dir).select(
+        F.lit("feed_files").alias("origin"), F.col("file_name").alias("source"), S.LINE_NO, *S.READING_COLUMNS
+    )
+    return obs.unionByName(scanned)
+
+
+# ---------------------------------------------------------------- sinks and SQL
+
+
+def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the enriched table sorted and in small row groups, then read it back."""
+    path = output_dir(spark, "parquet_sink", tables_dir) + "/enriched"
+    parquet_io.write_parquet(enriched_observations(spark, tables_dir), path, order=sort_order(S.SORT_KEYS))
+    return spark.read.parquet(path)
+
+
+# The daily-mean query of the reference pipeline, over a Parquet path.
+DAILY_AVERAGE_OVER_PATH_SQL = """
+SELECT ObservationDate, Region, SiteName, ROUND(AVG(CAST(ScreenTemperature AS DECIMAL(18, 6))), 2) AS DailyAverageTemperature
+FROM parquet.`{path}`
+GROUP BY ObservationDate, Region, SiteName
+"""
+
+
+def parquet_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Caller SQL over the written enriched Parquet, addressed by its path."""
+    path = output_dir(spark, "parquet_sink", tables_dir) + "/enriched"
+    parquet_io.write_parquet(enriched_observations(spark, tables_dir), path, order=sort_order(S.SORT_KEYS))
+    return parquet_io.query_parquet(spark, DAILY_AVERAGE_OVER_PATH_SQL.format(path=path)).withColumn(
+        "DailyAverageTemperature", F.col("DailyAverageTemperature").cast("double")
+    )
+
+
+SITE_SCHEMA = "ForecastSiteCode BIGINT, Latitude DOUBLE, Longitude DOUBLE"
+
+
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the distinct site coordinates as one headed CSV file and read it back."""
+    path = output_dir(spark, "csv_sink", tables_dir) + "/sites.csv"
+    csv_out.write_single_csv(distinct_sites(spark, tables_dir), path)
+    return csv_out.read_single_csv(spark, path, SITE_SCHEMA)
+
+
+# ---------------------------------------------------------------- geocoder replies
+
+
+def _replies(spark: SparkSession, tables_dir: str, only_ok: bool = True) -> DataFrame:
+    return geocode.parse_replies(tables.geocode_responses(spark, tables_dir), only_ok=only_ok)
+
+
+def extract_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _replies(spark, tables_dir)
+
+
+def optional_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = _replies(spark, tables_dir, only_ok=False)
+    return parsed.select("request_id", geocode.address_value("address", "state_district").alias("state_district"))
+
+
+def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geocode.conform_columns(_replies(spark, tables_dir))
+
+
+def first_present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = F.col("address")
+    return _replies(spark, tables_dir).select(
+        "request_id",
+        geocode.first_present(geocode.address_value(a, "state_district"), geocode.address_value(a, "county")).alias("Region"),
+    )
+
+
+def concat_present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = F.col("address")
+    return _replies(spark, tables_dir).select(
+        "request_id",
+        geocode.locality(
+            geocode.address_value(a, "town"), geocode.address_value(a, "city"), geocode.address_value(a, "village")
+        ).alias("Locality"),
+    )
+
+
+ADDRESS_SCHEMA = "request_id BIGINT, ForecastSiteCode BIGINT, Locality STRING, Region STRING, Country STRING, Postcode STRING"
+
+
+def normalize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address table of successful replies, written as one headed CSV file and read back."""
+    path = output_dir(spark, "normalize_addresses", tables_dir) + "/addresses.csv"
+    csv_out.write_single_csv(geocode.normalize_addresses(_replies(spark, tables_dir)), path)
+    return csv_out.read_single_csv(spark, path, ADDRESS_SCHEMA)
+
+
+def latest_site_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    addresses = geocode.normalize_addresses(_replies(spark, tables_dir))
+    return geocode.latest_site_address(addresses, tables.geocode_responses(spark, tables_dir))
+
+
+def geocode_call_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geocode.geocode_call_summary(tables.geocode_responses(spark, tables_dir))
+
+
+def reverse_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geocode.reverse_geocode(distinct_sites(spark, tables_dir), tables.gazetteer(spark, tables_dir))
+
+
+SITE_ADDRESS_SCHEMA = (
+    "ForecastSiteCode BIGINT, Latitude DOUBLE, Longitude DOUBLE, Locality STRING, Region STRING, Country STRING, Postcode STRING"
+)
+
+
+def site_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct site position with the address of its nearest place, written as one headed CSV file."""
+    table = reverse_geocode(spark, tables_dir).select("ForecastSiteCode", "Latitude", "Longitude", *geocode.PLACE_COLUMNS)
+    path = output_dir(spark, "site_addresses", tables_dir) + "/site_addresses.csv"
+    csv_out.write_single_csv(table, path)
+    return csv_out.read_single_csv(spark, path, SITE_ADDRESS_SCHEMA)
+
+
+def region_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geocode.region_audit(enriched_observations(spark, tables_dir), reverse_geocode(spark, tables_dir))
+
+
+def nearby_site_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geocode.nearby_site_pairs(distinct_sites(spark, tables_dir))
