@@ -19,6 +19,7 @@ from isobar.functions.text import strip_code_suffix as strip_suffix_expr
 from isobar.functions.text import title_case as title_case_expr
 from isobar.operators import audits, enrich, extremes, geocode, summaries, validation
 from isobar.operators.ordering import sort_order, with_row_positions
+from isobar.plans import etl, incremental
 from isobar.session import output_dir
 from isobar.sources import csv_out, feed_files, parquet_io, tables
 
@@ -458,3 +459,38 @@ def region_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearby_site_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocode.nearby_site_pairs(distinct_sites(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- loads
+
+
+def _lookups(spark: SparkSession, tables_dir: str) -> etl.Lookups:
+    return etl.Lookups(
+        tables.weather_codes(spark, tables_dir), tables.compass_points(spark, tables_dir), tables.region_countries(spark, tables_dir)
+    )
+
+
+def weather_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict load of all delivered files; raises when any file or row is rejected."""
+    out = output_dir(spark, "weather_etl", tables_dir) + "/enriched"
+    return etl.strict_load(_feed(spark, tables_dir), _lookups(spark, tables_dir), out)
+
+
+def weather_etl_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tolerant load of all delivered files: verdicts, quarantine and enriched table written."""
+    base = output_dir(spark, "weather_etl_quarantine", tables_dir)
+    return etl.tolerant_load(_feed(spark, tables_dir), _lookups(spark, tables_dir), base)
+
+
+def incremental_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations loaded one delivery month at a time into a stored enriched table."""
+    store = output_dir(spark, "incremental_month_load", tables_dir) + "/enriched"
+    clean = clean_observations(spark, tables_dir)
+    return incremental.load_months(clean, _lookups(spark, tables_dir), store)
+
+
+def station_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station dimension upserted once per delivery month, ascending."""
+    base = output_dir(spark, "station_dimension_upsert", tables_dir)
+    valid = valid_observations(spark, tables_dir, extra=[S.LANDED_AT])
+    return incremental.upsert_months(valid, tables.region_countries(spark, tables_dir), base)
