@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from isobar.functions.sqltext import ident, lit
 from isobar.schema import NULL_TOKENS
 
 # Every character with the Unicode White_Space property: tab to carriage
@@ -32,6 +33,47 @@ def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ref_sql(c: str) -> str:
+    """SQL reference of a column given by name, or by a dotted path already quoted."""
+    return c if c.startswith("`") else ident(c)
+
+
+# ---------------------------------------------------------------- SQL text builders
+
+
+def trim_sql(ref: str) -> str:
+    return f"btrim({ref}, {lit(UNICODE_WHITESPACE)})"
+
+
+def clean_cell_sql(ref: str, tokens: list[str] | None = None, sentinel_pattern: str = SENTINEL_NUMBER) -> str:
+    """SQL of a clean cell: trimmed text, or null when empty, a null token or the sentinel."""
+    t = trim_sql(ref)
+    toks = ", ".join(lit(x) for x in (tokens if tokens is not None else NULL_TOKENS))
+    return f"CASE WHEN {t} = '' OR {t} IN ({toks}) OR {t} RLIKE {lit(sentinel_pattern)} THEN NULL ELSE {t} END"
+
+
+def matches_sql(ref: str, pattern: str) -> str:
+    return f"({ref} RLIKE {lit(pattern)})"
+
+
+def in_range_sql(ref: str, low: float, high: float) -> str:
+    """SQL: plain-number text with low <= value < high, exactly.
+
+    The double nearest the text decides every case except a double equal to a
+    bound, where the text may lie just beside it; those are settled in decimal.
+    """
+    d = f"try_cast({ref} AS DOUBLE)"
+    x = f"try_cast({ref} AS DECIMAL(38,18))"
+    lo, hi = float(low), float(high)
+    return (
+        f"({matches_sql(ref, PLAIN_NUMBER)} AND coalesce(({d} > {lo} AND {d} < {hi}) OR "
+        f"(({d} = {lo} OR {d} = {hi}) AND {x} >= {low} AND {x} < {high}), false))"
+    )
+
+
+# ---------------------------------------------------------------- Column API
+
+
 def trim_whitespace(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; inner text is kept."""
     return F.btrim(as_col(c), F.lit(UNICODE_WHITESPACE))
@@ -55,17 +97,17 @@ def clean_cell(c: Column | str, tokens: list[str] | None = None, sentinel_patter
     A cell is missing when it is empty after trimming, equals one of the null
     tokens, or is a plain number equal to the sentinel.
     """
+    if isinstance(c, str):
+        return F.expr(clean_cell_sql(ref_sql(c), tokens, sentinel_pattern))
     t = trim_whitespace(c)
     missing = (t == "") | t.isin(tokens if tokens is not None else NULL_TOKENS) | t.rlike(sentinel_pattern)
     return F.when(missing, F.lit(None).cast("string")).otherwise(t)
 
 
 def number_in_range(c: Column | str, low: float, high: float) -> Column:
-    """True when plain-number text c has a value v with low <= v < high, exactly.
-
-    The double nearest the text decides every case except a double equal to a
-    bound, where the text may lie just beside it; those are settled in decimal.
-    """
+    """True when plain-number text c has a value v with low <= v < high, exactly."""
+    if isinstance(c, str):
+        return F.expr(in_range_sql(ref_sql(c), low, high))
     text = as_col(c)
     d = text.try_cast("double")
     exact = text.try_cast("decimal(38,18)")

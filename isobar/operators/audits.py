@@ -71,3 +71,52 @@ def duplicate_file_detection(feed: DataFrame) -> DataFrame:
     ).where(F.col("copies") >= 2)
     cond = (keyed["__h"] == groups["__gh"]) & (keyed["__len"] == groups["__gl"])
     return keyed.join(groups, cond, "inner").select("file_name", "first_file", "copies", "first_landed")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _flagged_sql() -> str:
+    from isobar.operators.validation import FLAGGED_OBSERVATIONS_SQL
+
+    return FLAGGED_OBSERVATIONS_SQL
+
+
+def _delivery_month_sql(col: str = "source_file") -> str:
+    return f"CAST(strptime(regexp_extract({col}, 'weather\\.([0-9]{{6}})01', 1) || '01', '%Y%m%d') AS DATE)"
+
+
+FILE_INGEST_AUDIT_SQL = f"""
+SELECT source_file, max(landed_at) AS landed_at, count(*) AS rows,
+       count(*) FILTER (WHERE NOT is_valid) AS invalid_rows,
+       count(*) FILTER (WHERE is_valid AND CAST(date_trunc('month', try_strptime(ObservationDate, '%Y-%m-%dT%H:%M:%S')) AS DATE) < {_delivery_month_sql()}) AS late_rows,
+       min(CASE WHEN is_valid THEN try_strptime(ObservationDate, '%Y-%m-%dT%H:%M:%S') END) AS first_date,
+       max(CASE WHEN is_valid THEN try_strptime(ObservationDate, '%Y-%m-%dT%H:%M:%S') END) AS last_date
+FROM ({_flagged_sql()}) GROUP BY 1
+"""
+
+
+def _typed_sql() -> str:
+    from isobar.operators.enrich import TYPED_OBSERVATIONS_SQL
+
+    return TYPED_OBSERVATIONS_SQL
+
+
+LATE_ARRIVALS_SQL = f"""
+SELECT source_file, line_no, ForecastSiteCode, odt AS ObservationDateTime, landed_at,
+       CAST(floor(date_diff('microsecond', odt, landed_at) / 86400000000.0) AS BIGINT) AS days_late
+FROM (SELECT *, ObservationDate + to_hours(CAST(ObservationTime - hour(ObservationDate) AS BIGINT)) AS odt FROM ({_typed_sql()}))
+WHERE CAST(date_trunc('month', ObservationDate) AS DATE) < {_delivery_month_sql()}
+"""
+
+SCALAR_SUBQUERY_FILTER_SQL = f"""
+SELECT source_file, line_no, ForecastSiteCode,
+       ObservationDate + to_hours(CAST(ObservationTime - hour(ObservationDate) AS BIGINT)) AS ObservationDateTime, ScreenTemperature
+FROM ({_typed_sql()}) WHERE ScreenTemperature = (SELECT max(ScreenTemperature) FROM ({_typed_sql()}))
+"""
+
+DUPLICATE_FILE_DETECTION_SQL = """
+WITH f AS (SELECT file_name, landed_at, sha256(content) AS h FROM feed_files),
+     g AS (SELECT h, min(file_name) AS first_file, count(*) AS copies, min(landed_at) AS first_landed FROM f GROUP BY h HAVING count(*) >= 2)
+SELECT f.file_name, g.first_file, g.copies, g.first_landed FROM f JOIN g USING (h)
+"""

@@ -115,3 +115,114 @@ def enrich_observations(
 def with_observation_datetime(valid_clean: DataFrame, out: str = "ObservationDateTime") -> DataFrame:
     """Add the reading timestamp built from the clean date text and hour."""
     return valid_clean.withColumn(out, combine_date_hour(S.DATE_COLUMN, to_bigint("ObservationTime")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The typed and enriched tables stated in DuckDB SQL over ``observations`` and
+# the three code tables, used by the tests as an independent statement.
+
+
+def _sql_title_case(expr: str) -> str:
+    runs = f"regexp_extract_all(lower({expr}), '\\pL+|\\PL+')"
+    return f"array_to_string(list_transform({runs}, lambda x: upper(x[1]) || x[2:]), '')"
+
+
+def _sql_typed(valid_sql: str) -> str:
+    cols = []
+    for c in S.READING_COLUMNS:
+        if c in S.BIGINT_COLUMNS:
+            cols.append(f"CAST(CAST(\"{c}\" AS DOUBLE) AS BIGINT) AS \"{c}\"")
+        elif c in S.DOUBLE_COLUMNS:
+            cols.append(f"CAST(\"{c}\" AS DOUBLE) AS \"{c}\"")
+        elif c == S.DATE_COLUMN:
+            cols.append(f"strptime(\"{c}\", '%Y-%m-%dT%H:%M:%S') AS \"{c}\"")
+        else:
+            cols.append(f"\"{c}\"")
+    return f"SELECT source_file, line_no, landed_at, {', '.join(cols)} FROM ({valid_sql})"
+
+
+def _sql_visibility_band(expr: str) -> str:
+    whens = " ".join(f"WHEN {expr} >= {low} THEN '{label}'" for low, label in reversed(S.VISIBILITY_BANDS))
+    return f"CASE {whens} END"
+
+
+def _sql_stripped_name(name: str, code: str) -> str:
+    return f"substr({name}, 1, greatest(length({name}) - CASE WHEN {code} < 10000 THEN 7 ELSE 8 END, 0))"
+
+
+def _sql_enriched(valid_sql: str) -> str:
+    typed = _sql_typed(valid_sql)
+    override = " ".join(f"WHEN t.ForecastSiteCode = {k} THEN '{v}'" for k, v in S.REGION_OVERRIDES.items())
+    prepared = f"""
+      SELECT t.ForecastSiteCode, t.ObservationTime, t.ObservationDate, t.WindDirection, t.WindSpeed, t.WindGust,
+             t.Visibility, t.ScreenTemperature, t.Pressure, t.SignificantWeatherCode,
+             {_sql_title_case(_sql_stripped_name('t.SiteName', 't.ForecastSiteCode'))} AS SiteName,
+             t.Latitude, t.Longitude,
+             CASE {override} ELSE t.Region END AS Region
+      FROM ({typed}) t"""
+    return f"""
+    SELECT DISTINCT p.ForecastSiteCode, p.ObservationTime, p.ObservationDate, p.WindDirection, p.WindSpeed, p.WindGust,
+           p.Visibility, p.ScreenTemperature, p.Pressure, p.SignificantWeatherCode, p.SiteName, p.Latitude, p.Longitude,
+           p.Region, rc.country AS Country,
+           p.ObservationDate + to_hours(CAST(p.ObservationTime - hour(p.ObservationDate) AS BIGINT)) AS ObservationDateTime,
+           {_sql_visibility_band('p.Visibility')} AS VisibilityDescription,
+           cp.label AS WindCompass,
+           CASE WHEN p.SignificantWeatherCode IS NULL THEN '{S.MISSING_WEATHER_LABEL}' ELSE wc.label END AS WeatherType
+    FROM ({prepared}) p
+    LEFT JOIN region_countries rc ON rc.region = p.Region
+    LEFT JOIN compass_points cp ON cp.code = p.WindDirection
+    LEFT JOIN weather_codes wc ON wc.code = p.SignificantWeatherCode"""
+
+
+def _valid_sql() -> str:
+    from isobar.operators.validation import VALID_OBSERVATIONS_SQL
+
+    return VALID_OBSERVATIONS_SQL
+
+
+# Valid rows with final types, lineage kept.
+TYPED_OBSERVATIONS_SQL = _sql_typed(_valid_sql())
+
+# The 19-column enriched, deduplicated observation table.
+ENRICHED_OBSERVATIONS_SQL = _sql_enriched(_valid_sql())
+
+CAST_COLUMNS_SQL = "SELECT source_file, line_no, " + ", ".join(f'"{c}"' for c in S.READING_COLUMNS) + f" FROM ({TYPED_OBSERVATIONS_SQL})"
+
+COMBINE_DATE_HOUR_SQL = (
+    "SELECT source_file, line_no, ObservationDate + to_hours(CAST(ObservationTime - hour(ObservationDate) AS BIGINT)) "
+    f"AS ObservationDateTime FROM ({TYPED_OBSERVATIONS_SQL})"
+)
+
+STRIP_CODE_SUFFIX_SQL = (
+    f"SELECT source_file, line_no, ForecastSiteCode, {_sql_stripped_name('SiteName', 'ForecastSiteCode')} AS SiteName "
+    f"FROM ({TYPED_OBSERVATIONS_SQL})"
+)
+
+TITLE_CASE_SQL = (
+    f"SELECT source_file, line_no, {_sql_title_case(_sql_stripped_name('SiteName', 'ForecastSiteCode'))} AS SiteName "
+    f"FROM ({TYPED_OBSERVATIONS_SQL})"
+)
+
+BUCKETIZE_SQL = (
+    f"SELECT source_file, line_no, Visibility, {_sql_visibility_band('Visibility')} AS VisibilityDescription "
+    f"FROM ({TYPED_OBSERVATIONS_SQL})"
+)
+
+LOOKUP_COMPASS_SQL = (
+    "SELECT t.source_file, t.line_no, t.WindDirection, cp.label AS WindCompass "
+    f"FROM ({TYPED_OBSERVATIONS_SQL}) t LEFT JOIN compass_points cp ON cp.code = t.WindDirection"
+)
+
+LOOKUP_WEATHER_TYPE_SQL = (
+    "SELECT t.source_file, t.line_no, t.SignificantWeatherCode, "
+    f"CASE WHEN t.SignificantWeatherCode IS NULL THEN '{S.MISSING_WEATHER_LABEL}' ELSE wc.label END AS WeatherType "
+    f"FROM ({TYPED_OBSERVATIONS_SQL}) t LEFT JOIN weather_codes wc ON wc.code = t.SignificantWeatherCode"
+)
+
+LOOKUP_COUNTRY_SQL = (
+    "SELECT t.source_file, t.line_no, t.Region, rc.country AS Country FROM ("
+    "SELECT source_file, line_no, CASE WHEN ForecastSiteCode = 3204 THEN 'Isle of Man' ELSE Region END AS Region "
+    f"FROM ({TYPED_OBSERVATIONS_SQL})) t LEFT JOIN region_countries rc ON rc.region = t.Region"
+)
+
+DISTINCT_SITES_SQL = f"SELECT DISTINCT ForecastSiteCode, Latitude, Longitude FROM ({TYPED_OBSERVATIONS_SQL})"

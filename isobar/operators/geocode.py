@@ -149,3 +149,75 @@ def nearby_site_pairs(sites: DataFrame, radius_km: float = 2.0, exclude_code: in
     """Pairs of different stations with positions within the radius, and their smallest distance."""
     pts = sites if exclude_code is None else sites.where(F.col("ForecastSiteCode") != F.lit(exclude_code))
     return pairs_within(pts, radius_km, "ForecastSiteCode", "Latitude", "Longitude")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements; the nearest-place and pair queries are brute force over
+# every (site, place) pair, which is what the grid join must reproduce.
+
+
+def _distance_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    from isobar.schema import EARTH_RADIUS_KM
+
+    h = (
+        f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+        f"* pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    )
+    return f"(2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0, {h}))))"
+
+
+def _sites_sql() -> str:
+    from isobar.operators.enrich import DISTINCT_SITES_SQL
+
+    return DISTINCT_SITES_SQL
+
+
+_OK_REPLIES_SQL = """
+SELECT request_id, ForecastSiteCode, Latitude, Longitude, requested_at, response FROM geocode_responses
+WHERE http_status = 200 AND json_valid(response) AND json_type(response, '$.address') = 'OBJECT'
+"""
+
+NORMALIZE_ADDRESSES_SQL = f"""
+SELECT request_id, ForecastSiteCode,
+       concat_ws('', json_extract_string(response, '$.address.town'), json_extract_string(response, '$.address.city'),
+                 json_extract_string(response, '$.address.village')) AS Locality,
+       coalesce(json_extract_string(response, '$.address.state_district'), json_extract_string(response, '$.address.county'), '') AS Region,
+       json_extract_string(response, '$.address.state') AS Country,
+       json_extract_string(response, '$.address.postcode') AS Postcode
+FROM ({_OK_REPLIES_SQL})
+"""
+
+GEOCODE_CALL_SUMMARY_SQL = """
+SELECT ForecastSiteCode, count(*) AS calls,
+       count(*) FILTER (WHERE http_status = 200 AND json_valid(response) AND json_type(response, '$.address') = 'OBJECT') AS usable,
+       count(DISTINCT (Latitude, Longitude)) AS positions,
+       arg_max(http_status, (requested_at, request_id)) AS last_status
+FROM geocode_responses GROUP BY 1
+"""
+
+REVERSE_GEOCODE_SQL = f"""
+WITH s AS ({_sites_sql()}),
+     g AS (SELECT place_id, latitude, longitude,
+                  concat_ws('', address.town, address.city, address.village) AS Locality,
+                  coalesce(address.state_district, address.county, '') AS Region,
+                  address.state AS Country, address.postcode AS Postcode FROM gazetteer),
+     p AS (SELECT s.ForecastSiteCode, s.Latitude, s.Longitude, g.*,
+                  {_distance_sql('s.Latitude', 's.Longitude', 'g.latitude', 'g.longitude')} AS d
+           FROM s, g),
+     best AS (SELECT ForecastSiteCode, Latitude, Longitude,
+                     arg_min(struct_pack(place_id := place_id, d := d, Locality := Locality, Region := Region,
+                                         Country := Country, Postcode := Postcode), (d, place_id)) AS b
+              FROM p WHERE d <= 10.0 GROUP BY 1, 2, 3)
+SELECT s.ForecastSiteCode, s.Latitude, s.Longitude, best.b.place_id AS place_id, best.b.d AS distance_km,
+       best.b.Locality AS Locality, best.b.Region AS Region, best.b.Country AS Country, best.b.Postcode AS Postcode
+FROM s LEFT JOIN best USING (ForecastSiteCode, Latitude, Longitude)
+"""
+
+NEARBY_SITE_PAIRS_SQL = f"""
+WITH s AS (SELECT * FROM ({_sites_sql()}) WHERE ForecastSiteCode <> 99990)
+SELECT a.ForecastSiteCode AS code_a, b.ForecastSiteCode AS code_b,
+       min({_distance_sql('a.Latitude', 'a.Longitude', 'b.Latitude', 'b.Longitude')}) AS distance_km
+FROM s a, s b WHERE a.ForecastSiteCode < b.ForecastSiteCode
+  AND {_distance_sql('a.Latitude', 'a.Longitude', 'b.Latitude', 'b.Longitude')} <= 2.0
+GROUP BY 1, 2
+"""

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from isobar import schema as S
 from isobar.functions.cleaning import (
-    clean_cell,
-    is_plain_integer,
-    is_plain_number,
-    is_whole_number,
-    number_in_range,
-    trim_whitespace,
+    PLAIN_INTEGER,
+    PLAIN_NUMBER,
+    SENTINEL_NUMBER,
+    UNICODE_WHITESPACE as _WS,
+    WHOLE_NUMBER,
+    clean_cell_sql,
+    in_range_sql,
+    matches_sql,
+    trim_sql,
 )
+from isobar.functions.sqltext import ident, lit
 from isobar.functions.temporal import date_text_to_timestamp
 
 
@@ -36,17 +40,32 @@ class ValidationFailed(Exception):
 
 @dataclass(frozen=True)
 class RuleCheck:
-    """One rule on one column: ``failed`` is a never-null boolean Column."""
+    """One rule on one column, as Spark SQL text over the clean cell.
+
+    ``failed`` is a never-null boolean expression; ``value`` is the reported
+    cell text (null for the required rule).
+    """
 
     column: str
     rule: str
-    failed: Column
-    value: Column
+    failed_sql: str
+    value_sql: str
+
+    @property
+    def failed(self) -> Column:
+        return F.expr(self.failed_sql)
+
+    @property
+    def value(self) -> Column:
+        return F.expr(self.value_sql)
 
 
 def trim_readings(df: DataFrame, columns: list[str] = S.READING_COLUMNS) -> DataFrame:
     """Strip leading and trailing Unicode white space from every reading cell."""
-    return df.withColumns({c: trim_whitespace(c) for c in columns if c in df.columns})
+    present = [c for c in columns if c in df.columns]
+    keep = [c for c in df.columns if c not in present]
+    trimmed = [F.expr(f"{trim_sql(ident(c))} AS {ident(c)}") for c in present]
+    return df.select(*keep, *trimmed)
 
 
 def clean_readings(df: DataFrame, columns: list[str] = S.READING_COLUMNS) -> DataFrame:
@@ -60,17 +79,18 @@ def clean_readings(df: DataFrame, columns: list[str] = S.READING_COLUMNS) -> Dat
     """
     present = [c for c in columns if c in df.columns]
     keep = [c for c in df.columns if c not in present]
-    return df.select(*keep, _clean_struct(present))
+    return df.select(*keep, clean_cells_generator({c: ident(c) for c in present}))
 
 
-def _clean_struct(columns: list[str], prefix: str = "") -> Column:
-    cells = F.struct(*[clean_cell(c).alias(prefix + c) for c in columns])
-    return F.inline(F.array(cells))
+def clean_cells_generator(sources: dict[str, str]) -> Column:
+    """``inline`` of one struct of clean cells: output name to SQL of the raw cell."""
+    fields = ", ".join(f"{lit(name)}, {clean_cell_sql(src)}" for name, src in sources.items())
+    return F.expr(f"inline(array(named_struct({fields})))")
 
 
-def _failed_unless(cell: Column, ok: Column) -> Column:
+def _failed_unless(ref: str, ok_sql: str) -> str:
     """Failure of a rule that skips null cells."""
-    return cell.isNotNull() & ~F.coalesce(ok, F.lit(False))
+    return f"({ref} IS NOT NULL AND NOT coalesce({ok_sql}, false))"
 
 
 def is_valid_date_text(c: Column | str) -> Column:
@@ -79,39 +99,43 @@ def is_valid_date_text(c: Column | str) -> Column:
     return col.rlike(S.DATE_SHAPE) & date_text_to_timestamp(col).isNotNull()
 
 
-def rule_checks(columns: list[str] = S.READING_COLUMNS, ref=F.col) -> list[RuleCheck]:
+def _date_ok_sql(ref: str) -> str:
+    return f"({matches_sql(ref, S.DATE_SHAPE)} AND try_cast({ref} AS TIMESTAMP_NTZ) IS NOT NULL)"
+
+
+def rule_checks(columns: list[str] = S.READING_COLUMNS, ref=ident) -> list[RuleCheck]:
     """Every (column, rule) check of the reading contract, over clean cells.
 
-    ``ref`` maps a reading column name to the Column holding its clean cell,
+    ``ref`` maps a reading column name to the SQL reference of its clean cell,
     so the checks can run on cleaned copies kept beside the raw cells.
     """
     checks: list[RuleCheck] = []
     present = set(columns)
 
-    def add(c: str, rule: str, failed: Column, value: Column) -> None:
-        checks.append(RuleCheck(c, rule, failed, value))
+    def add(c: str, rule: str, failed: str, value: str | None = None) -> None:
+        checks.append(RuleCheck(c, rule, failed, value if value is not None else ref(c)))
 
     for c in S.REQUIRED_COLUMNS:
         if c in present:
-            add(c, S.RULE_REQUIRED, ref(c).isNull(), F.lit(None).cast("string"))
+            add(c, S.RULE_REQUIRED, f"({ref(c)} IS NULL)", "CAST(NULL AS STRING)")
     for c in S.INTEGER_COLUMNS:
         if c in present:
-            add(c, S.RULE_TYPE, _failed_unless(ref(c), is_plain_integer(ref(c))), ref(c))
+            add(c, S.RULE_TYPE, _failed_unless(ref(c), matches_sql(ref(c), PLAIN_INTEGER)))
     for c in S.FLOAT_COLUMNS:
         if c in present:
-            add(c, S.RULE_TYPE, _failed_unless(ref(c), is_plain_number(ref(c))), ref(c))
+            add(c, S.RULE_TYPE, _failed_unless(ref(c), matches_sql(ref(c), PLAIN_NUMBER)))
     for c in S.WHOLE_NUMBER_COLUMNS:
         if c in present:
-            add(c, S.RULE_CONVERTIBLE, _failed_unless(ref(c), is_whole_number(ref(c))), ref(c))
+            add(c, S.RULE_CONVERTIBLE, _failed_unless(ref(c), matches_sql(ref(c), WHOLE_NUMBER)))
     for c, (low, high) in S.RANGES.items():
         if c in present:
-            add(c, S.RULE_RANGE, _failed_unless(ref(c), number_in_range(ref(c), low, high)), ref(c))
+            add(c, S.RULE_RANGE, _failed_unless(ref(c), in_range_sql(ref(c), low, high)))
     if S.DATE_COLUMN in present:
         c = S.DATE_COLUMN
-        add(c, S.RULE_DATE_FORMAT, _failed_unless(ref(c), is_valid_date_text(ref(c))), ref(c))
+        add(c, S.RULE_DATE_FORMAT, _failed_unless(ref(c), _date_ok_sql(ref(c))))
     for c in S.TEXT_COLUMNS:
         if c in present:
-            add(c, S.RULE_PATTERN, _failed_unless(ref(c), ref(c).rlike(S.TEXT_PATTERN)), ref(c))
+            add(c, S.RULE_PATTERN, _failed_unless(ref(c), matches_sql(ref(c), S.TEXT_PATTERN)))
     return checks
 
 
@@ -125,11 +149,12 @@ def failures(clean: DataFrame, checks: list[RuleCheck], keys: list[str] = S.LINE
     Built as one projection of an array of optional structs, compacted and
     exploded, so every row is examined once and nothing is shuffled.
     """
-    entries = [
-        F.when(ch.failed, F.struct(F.lit(ch.column).alias("column"), F.lit(ch.rule).alias("rule"), ch.value.alias("value")))
+    entries = ", ".join(
+        f"CASE WHEN {ch.failed_sql} THEN named_struct('column', {lit(ch.column)}, 'rule', {lit(ch.rule)}, "
+        f"'value', {ch.value_sql}) END"
         for ch in checks
-    ]
-    return clean.select(*keys, F.inline(F.array_compact(F.array(*entries))))
+    )
+    return clean.select(*keys, F.expr(f"inline(array_compact(array({entries})))"))
 
 
 def violation_report(clean: DataFrame, keys: list[str] = S.LINEAGE) -> DataFrame:
@@ -137,19 +162,23 @@ def violation_report(clean: DataFrame, keys: list[str] = S.LINEAGE) -> DataFrame
     return failures(clean, rule_checks(clean.columns), keys)
 
 
+def _any_failed_sql(checks: list[RuleCheck]) -> str:
+    return " OR ".join(ch.failed_sql for ch in checks)
+
+
 def validity(columns: list[str] = S.READING_COLUMNS) -> Column:
     """True when no rule fails on the row (never null)."""
-    failed = [ch.failed for ch in rule_checks(columns)]
-    any_failed = failed[0]
-    for f in failed[1:]:
-        any_failed = any_failed | f
-    return ~any_failed
+    return F.expr(f"NOT ({_any_failed_sql(rule_checks(columns))})")
+
+
+def _reasons_sql(checks: list[RuleCheck]) -> str:
+    tags = ", ".join(f"CASE WHEN {ch.failed_sql} THEN {lit(ch.column + ':' + ch.rule)} END" for ch in checks)
+    return f"array_sort(array_distinct(array_compact(array({tags}))))"
 
 
 def failure_reasons(columns: list[str] = S.READING_COLUMNS) -> Column:
     """Sorted distinct "column:rule" strings of the row's failures."""
-    tags = [F.when(ch.failed, F.lit(f"{ch.column}:{ch.rule}")) for ch in rule_checks(columns)]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*tags))))
+    return F.expr(_reasons_sql(rule_checks(columns)))
 
 
 def valid_rows(clean: DataFrame) -> DataFrame:
@@ -181,13 +210,9 @@ def split_valid(raw: DataFrame, columns: list[str] = S.READING_COLUMNS) -> tuple
     validity flag, evaluated on cleaned copies kept beside the raw cells.
     """
     clean_names = {c: f"__clean_{c}" for c in columns}
-    staged = raw.select("*", _clean_struct(columns, prefix="__clean_"))
-    checks = rule_checks(columns, ref=lambda name: F.col(clean_names[name]))
-    any_failed = checks[0].failed
-    for ch in checks[1:]:
-        any_failed = any_failed | ch.failed
-    tags = [F.when(ch.failed, F.lit(f"{ch.column}:{ch.rule}")) for ch in checks]
-    flagged = staged.withColumn("__valid", ~any_failed)
+    staged = raw.select("*", clean_cells_generator({clean_names[c]: ident(c) for c in columns}))
+    checks = rule_checks(columns, ref=lambda name: ident(clean_names[name]))
+    flagged = staged.withColumn("__valid", F.expr(f"NOT ({_any_failed_sql(checks)})"))
     good = (
         flagged.where(F.col("__valid"))
         .drop(*columns, "__valid")
@@ -195,7 +220,119 @@ def split_valid(raw: DataFrame, columns: list[str] = S.READING_COLUMNS) -> tuple
     )
     bad = (
         flagged.where(~F.col("__valid"))
-        .withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(F.array(*tags)))))
+        .withColumn("reasons", F.expr(_reasons_sql(checks)))
         .drop("__valid", *clean_names.values())
     )
     return good, bad
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same cleaning and rules stated in DuckDB SQL over the ``observations``
+# table, used by the tests as an independent statement of the results.
+
+
+def _sql_quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _sql_clean(c: str) -> str:
+    tokens = ", ".join(_sql_quote(t) for t in S.NULL_TOKENS)
+    t = f"trim(\"{c}\", {_sql_quote(_WS)})"
+    return (
+        f"CASE WHEN {t} = '' OR {t} IN ({tokens}) OR regexp_matches({t}, {_sql_quote(SENTINEL_NUMBER)}) "
+        f"THEN NULL ELSE {t} END AS \"{c}\""
+    )
+
+
+def _sql_in_range(c: str, low: float, high: float) -> str:
+    d = f"TRY_CAST(\"{c}\" AS DECIMAL(38,18))"
+    return f"(regexp_matches(\"{c}\", {_sql_quote(PLAIN_NUMBER)}) AND {d} >= {low} AND {d} < {high})"
+
+
+def _sql_rules() -> list[tuple[str, str, str]]:
+    """(column, rule, failure predicate) in DuckDB SQL over clean cells."""
+    out = []
+    for c in S.REQUIRED_COLUMNS:
+        out.append((c, S.RULE_REQUIRED, f"\"{c}\" IS NULL"))
+    for c in S.INTEGER_COLUMNS:
+        out.append((c, S.RULE_TYPE, f"\"{c}\" IS NOT NULL AND NOT regexp_matches(\"{c}\", {_sql_quote(PLAIN_INTEGER)})"))
+    for c in S.FLOAT_COLUMNS:
+        out.append((c, S.RULE_TYPE, f"\"{c}\" IS NOT NULL AND NOT regexp_matches(\"{c}\", {_sql_quote(PLAIN_NUMBER)})"))
+    for c in S.WHOLE_NUMBER_COLUMNS:
+        out.append((c, S.RULE_CONVERTIBLE, f"\"{c}\" IS NOT NULL AND NOT regexp_matches(\"{c}\", {_sql_quote(WHOLE_NUMBER)})"))
+    for c, (lo, hi) in S.RANGES.items():
+        out.append((c, S.RULE_RANGE, f"\"{c}\" IS NOT NULL AND NOT coalesce({_sql_in_range(c, lo, hi)}, false)"))
+    c = S.DATE_COLUMN
+    out.append((c, S.RULE_DATE_FORMAT,
+                f"\"{c}\" IS NOT NULL AND NOT coalesce(regexp_matches(\"{c}\", {_sql_quote(S.DATE_SHAPE)}) "
+                f"AND TRY_STRPTIME(\"{c}\", '%Y-%m-%dT%H:%M:%S') IS NOT NULL, false)"))
+    for c in S.TEXT_COLUMNS:
+        out.append((c, S.RULE_PATTERN, f"\"{c}\" IS NOT NULL AND NOT regexp_matches(\"{c}\", {_sql_quote(S.TEXT_PATTERN)})"))
+    return out
+
+
+_RULES_SQL = _sql_rules()
+
+# Clean cells of every observations row, plus landed_at.
+CLEAN_OBSERVATIONS_SQL = (
+    "SELECT source_file, line_no, landed_at, "
+    + ", ".join(_sql_clean(c) for c in S.READING_COLUMNS)
+    + " FROM observations"
+)
+
+# Clean observation rows flagged valid when no rule fails.
+FLAGGED_OBSERVATIONS_SQL = (
+    f"SELECT *, NOT ({' OR '.join('coalesce(' + p + ', false)' for _, _, p in _RULES_SQL)}) AS is_valid "
+    f"FROM ({CLEAN_OBSERVATIONS_SQL})"
+)
+
+# Valid clean observation rows.
+VALID_OBSERVATIONS_SQL = f"SELECT * FROM ({FLAGGED_OBSERVATIONS_SQL}) WHERE is_valid"
+
+# Every failed rule of every cell.
+VIOLATION_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT source_file, line_no, '{c}' AS \"column\", '{r}' AS rule, "
+    + ("CAST(NULL AS VARCHAR)" if r == S.RULE_REQUIRED else f"\"{c}\"")
+    + f" AS value FROM ({CLEAN_OBSERVATIONS_SQL}) WHERE {p}"
+    for c, r, p in _RULES_SQL
+)
+
+
+def rule_report_sql(rule: str, with_value: bool = True) -> str:
+    """Failures of one rule: source_file, line_no, column (and value)."""
+    cols = "source_file, line_no, \"column\"" + (", value" if with_value else "")
+    return f"SELECT {cols} FROM ({VIOLATION_REPORT_SQL}) WHERE rule = '{rule}'"
+
+
+# Failures per column and rule.
+VALIDATION_SUMMARY_SQL = f"SELECT \"column\", rule, count(*) AS failures FROM ({VIOLATION_REPORT_SQL}) GROUP BY 1, 2"
+
+# Trimmed and cleaned reading cells.
+TRIMMED_OBSERVATIONS_SQL = (
+    "SELECT source_file, line_no, "
+    + ", ".join(f"trim(\"{c}\", {_sql_quote(_WS)}) AS \"{c}\"" for c in S.READING_COLUMNS)
+    + " FROM observations"
+)
+SENTINEL_TO_NULL_SQL = "SELECT source_file, line_no, " + ", ".join(f'"{c}"' for c in S.READING_COLUMNS) + f" FROM ({CLEAN_OBSERVATIONS_SQL})"
+
+# Invalid raw rows with their sorted distinct column:rule reasons.
+QUARANTINE_SQL = f"""
+SELECT o.source_file, o.line_no, o.landed_at, {", ".join('o."' + c + '"' for c in S.READING_COLUMNS)}, r.reasons
+FROM observations o
+JOIN (SELECT source_file, line_no, list_sort(list_distinct(list("column" || ':' || rule))) AS reasons
+      FROM ({VIOLATION_REPORT_SQL}) GROUP BY 1, 2) r
+  ON o.source_file = r.source_file AND o.line_no = r.line_no
+"""
+
+# Distinct clean rows (lineage ignored) with their number of copies.
+DROP_DUPLICATE_ROWS_SQL = (
+    "SELECT " + ", ".join(f'"{c}"' for c in S.READING_COLUMNS) + ", count(*) AS copies "
+    f"FROM ({CLEAN_OBSERVATIONS_SQL}) GROUP BY ALL"
+)
+
+# Region forced to the override for the fixed station code, on clean cells.
+KEYED_OVERRIDE_SQL = (
+    "SELECT source_file, line_no, ForecastSiteCode, CASE WHEN regexp_matches(ForecastSiteCode, "
+    f"{_sql_quote(PLAIN_NUMBER)}) AND TRY_CAST(ForecastSiteCode AS DECIMAL(38,18)) = 3204 THEN 'Isle of Man' "
+    f"ELSE Region END AS Region FROM ({CLEAN_OBSERVATIONS_SQL})"
+)
