@@ -17,7 +17,7 @@ from isobar.functions.numeric import bucketize
 from isobar.functions import temporal
 from isobar.functions.text import strip_code_suffix as strip_suffix_expr
 from isobar.functions.text import title_case as title_case_expr
-from isobar.operators import audits, enrich, extremes, geocode, summaries, validation
+from isobar.operators import audits, enrich, extremes, geocode, imputation, summaries, validation
 from isobar.operators.ordering import sort_order, with_row_positions
 from isobar.plans import etl, incremental
 from isobar.session import output_dir
@@ -417,14 +417,15 @@ def concat_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-ADDRESS_SCHEMA = "request_id BIGINT, ForecastSiteCode BIGINT, Locality STRING, Region STRING, Country STRING, Postcode STRING"
-
-
 def normalize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The address table of successful replies, written as one headed CSV file and read back."""
-    path = output_dir(spark, "normalize_addresses", tables_dir) + "/addresses.csv"
-    csv_out.write_single_csv(geocode.normalize_addresses(_replies(spark, tables_dir)), path)
-    return csv_out.read_single_csv(spark, path, ADDRESS_SCHEMA)
+    """The address table of successful replies, also written as one headed CSV file.
+
+    CSV writes null and empty alike, so the returned rows are the table itself,
+    not the file read back.
+    """
+    table = geocode.normalize_addresses(_replies(spark, tables_dir))
+    csv_out.write_single_csv(table, output_dir(spark, "normalize_addresses", tables_dir) + "/addresses.csv")
+    return table
 
 
 def latest_site_address(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,17 +441,11 @@ def reverse_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocode.reverse_geocode(distinct_sites(spark, tables_dir), tables.gazetteer(spark, tables_dir))
 
 
-SITE_ADDRESS_SCHEMA = (
-    "ForecastSiteCode BIGINT, Latitude DOUBLE, Longitude DOUBLE, Locality STRING, Region STRING, Country STRING, Postcode STRING"
-)
-
-
 def site_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct site position with the address of its nearest place, written as one headed CSV file."""
     table = reverse_geocode(spark, tables_dir).select("ForecastSiteCode", "Latitude", "Longitude", *geocode.PLACE_COLUMNS)
-    path = output_dir(spark, "site_addresses", tables_dir) + "/site_addresses.csv"
-    csv_out.write_single_csv(table, path)
-    return csv_out.read_single_csv(spark, path, SITE_ADDRESS_SCHEMA)
+    csv_out.write_single_csv(table, output_dir(spark, "site_addresses", tables_dir) + "/site_addresses.csv")
+    return table
 
 
 def region_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -494,3 +489,16 @@ def station_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = output_dir(spark, "station_dimension_upsert", tables_dir)
     valid = valid_observations(spark, tables_dir, extra=[S.LANDED_AT])
     return incremental.upsert_months(valid, tables.region_countries(spark, tables_dir), base)
+
+
+# ---------------------------------------------------------------- imputation
+
+
+def weather_code_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched readings missing a weather code, with a code learnt from their other readings."""
+    return imputation.impute_missing(enriched_observations(spark, tables_dir), tables.weather_codes(spark, tables_dir))
+
+
+def weather_code_imputation_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the weather-code model beside the most-frequent-code baseline."""
+    return imputation.holdout_accuracy(enriched_observations(spark, tables_dir))

@@ -174,7 +174,7 @@ def _sites_sql() -> str:
 
 _OK_REPLIES_SQL = """
 SELECT request_id, ForecastSiteCode, Latitude, Longitude, requested_at, response FROM geocode_responses
-WHERE http_status = 200 AND json_valid(response) AND json_type(response, '$.address') = 'OBJECT'
+WHERE http_status = 200 AND CASE WHEN json_valid(response) THEN json_type(response, '$.address') END = 'OBJECT'
 """
 
 NORMALIZE_ADDRESSES_SQL = f"""
@@ -189,7 +189,7 @@ FROM ({_OK_REPLIES_SQL})
 
 GEOCODE_CALL_SUMMARY_SQL = """
 SELECT ForecastSiteCode, count(*) AS calls,
-       count(*) FILTER (WHERE http_status = 200 AND json_valid(response) AND json_type(response, '$.address') = 'OBJECT') AS usable,
+       count(*) FILTER (WHERE http_status = 200 AND CASE WHEN json_valid(response) THEN json_type(response, '$.address') END = 'OBJECT') AS usable,
        count(DISTINCT (Latitude, Longitude)) AS positions,
        arg_max(http_status, (requested_at, request_id)) AS last_status
 FROM geocode_responses GROUP BY 1
