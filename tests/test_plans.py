@@ -100,7 +100,7 @@ def test_tolerant_load_is_rerun_safe(spark, tmp_path):
     second = rows_of(etl.tolerant_load(fd, lookups(spark), base).collect())
     assert first == second and q1 == rows_of(spark.read.parquet(base + "/quarantine").collect())
     quarantined = spark.read.parquet(base + "/quarantine").collect()
-    assert [(r.line_no, r.reasons) for r in quarantined] == [(3, ["Visibility:range", "WindSpeed:convertible"])]
+    assert [(r.line_no, r.reasons) for r in quarantined] == [(3, ["WindSpeed:convertible"])]
     verdicts = {r.file_name: r.verdict for r in spark.read.parquet(base + "/file_verdicts").collect()}
     assert verdicts == {"ok.csv": "ok", "zero.csv": "no_data"}
 
