@@ -42,14 +42,31 @@ def ref_sql(c: str) -> str:
 
 
 def trim_sql(ref: str) -> str:
-    return f"btrim({ref}, {lit(UNICODE_WHITESPACE)})"
+    """SQL trimming Unicode white space; cells without white space at either end
+    skip the (slower) character-set trim."""
+    chars = ", ".join(lit(ch) for ch in UNICODE_WHITESPACE)
+    return (
+        f"CASE WHEN substr({ref}, 1, 1) IN ({chars}) OR substr({ref}, -1, 1) IN ({chars}) "
+        f"THEN btrim({ref}, {lit(UNICODE_WHITESPACE)}) ELSE {ref} END"
+    )
+
+
+def missing_sql(ref: str, tokens: list[str] | None = None, sentinel_pattern: str = SENTINEL_NUMBER) -> str:
+    """SQL: a trimmed cell that means "no value" (empty, a null token, or the sentinel)."""
+    toks = ", ".join(lit(x) for x in (tokens if tokens is not None else NULL_TOKENS))
+    return (
+        f"({ref} = '' OR {ref} IN ({toks}) OR (startswith({ref}, '-') AND {ref} RLIKE {lit(sentinel_pattern)}))"
+    )
+
+
+def clean_trimmed_sql(ref: str, tokens: list[str] | None = None, sentinel_pattern: str = SENTINEL_NUMBER) -> str:
+    """SQL of a clean cell from an already trimmed cell."""
+    return f"CASE WHEN {missing_sql(ref, tokens, sentinel_pattern)} THEN NULL ELSE {ref} END"
 
 
 def clean_cell_sql(ref: str, tokens: list[str] | None = None, sentinel_pattern: str = SENTINEL_NUMBER) -> str:
     """SQL of a clean cell: trimmed text, or null when empty, a null token or the sentinel."""
-    t = trim_sql(ref)
-    toks = ", ".join(lit(x) for x in (tokens if tokens is not None else NULL_TOKENS))
-    return f"CASE WHEN {t} = '' OR {t} IN ({toks}) OR {t} RLIKE {lit(sentinel_pattern)} THEN NULL ELSE {t} END"
+    return clean_trimmed_sql(trim_sql(ref), tokens, sentinel_pattern)
 
 
 def matches_sql(ref: str, pattern: str) -> str:
@@ -76,7 +93,9 @@ def in_range_sql(ref: str, low: float, high: float) -> str:
 
 def trim_whitespace(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; inner text is kept."""
-    return F.btrim(as_col(c), F.lit(UNICODE_WHITESPACE))
+    if isinstance(c, str):
+        return F.expr(trim_sql(ref_sql(c)))
+    return F.btrim(c, F.lit(UNICODE_WHITESPACE))
 
 
 def is_plain_number(c: Column | str) -> Column:

@@ -320,7 +320,7 @@ def duplicate_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.spread(tables.feed_files(spark, tables_dir))
+    return tables.spread(tables.feed_files(spark, tables_dir), ["file_name"])
 
 
 def csv_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from isobar.functions.cleaning import (
     SENTINEL_NUMBER,
     UNICODE_WHITESPACE as _WS,
     WHOLE_NUMBER,
-    clean_cell_sql,
+    clean_trimmed_sql,
     in_range_sql,
     matches_sql,
     trim_sql,
@@ -79,13 +79,22 @@ def clean_readings(df: DataFrame, columns: list[str] = S.READING_COLUMNS) -> Dat
     """
     present = [c for c in columns if c in df.columns]
     keep = [c for c in df.columns if c not in present]
-    return df.select(*keep, clean_cells_generator({c: ident(c) for c in present}))
+    return _with_clean_cells(df, keep, {c: c for c in present})
 
 
-def clean_cells_generator(sources: dict[str, str]) -> Column:
-    """``inline`` of one struct of clean cells: output name to SQL of the raw cell."""
-    fields = ", ".join(f"{lit(name)}, {clean_cell_sql(src)}" for name, src in sources.items())
-    return F.expr(f"inline(array(named_struct({fields})))")
+def _with_clean_cells(df: DataFrame, keep: list[str], names: dict[str, str]) -> DataFrame:
+    """``keep`` columns plus clean cells (output name to raw column name).
+
+    Cells are trimmed in a projection (each trimmed once per row) and turned
+    into clean cells inside a one-row generator that reads the trimmed values.
+    """
+    trimmed = {out: f"__trim_{i}" for i, out in enumerate(names)}
+    staged = df.select(
+        *[ident(c) for c in keep],
+        *[F.expr(f"{trim_sql(ident(src))} AS {ident(trimmed[out])}") for out, src in names.items()],
+    )
+    fields = ", ".join(f"{lit(out)}, {clean_trimmed_sql(ident(trimmed[out]))}" for out in names)
+    return staged.select(*[ident(c) for c in keep], F.expr(f"inline(array(named_struct({fields})))"))
 
 
 def _failed_unless(ref: str, ok_sql: str) -> str:
@@ -210,7 +219,7 @@ def split_valid(raw: DataFrame, columns: list[str] = S.READING_COLUMNS) -> tuple
     validity flag, evaluated on cleaned copies kept beside the raw cells.
     """
     clean_names = {c: f"__clean_{c}" for c in columns}
-    staged = raw.select("*", clean_cells_generator({clean_names[c]: ident(c) for c in columns}))
+    staged = _with_clean_cells(raw, raw.columns, {clean_names[c]: c for c in columns})
     checks = rule_checks(columns, ref=lambda name: ident(clean_names[name]))
     flagged = staged.withColumn("__valid", F.expr(f"NOT ({_any_failed_sql(checks)})"))
     good = (
