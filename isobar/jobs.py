@@ -49,8 +49,13 @@ def enriched_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the enriched table without the looked-up labels (no lookup joins)."""
+    return enrich.deduplicated_readings(valid_observations(spark, tables_dir))
+
+
 def daily_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extremes.daily_average(enriched_observations(spark, tables_dir))
+    return extremes.daily_average(distinct_readings(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -249,11 +254,11 @@ def windiest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.daily_extremes(enriched_observations(spark, tables_dir))
+    return summaries.daily_extremes(distinct_readings(spark, tables_dir))
 
 
 def monthly_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.monthly_region_summary(enriched_observations(spark, tables_dir))
+    return summaries.monthly_region_summary(distinct_readings(spark, tables_dir))
 
 
 def wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +266,7 @@ def wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visibility_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.visibility_band_counts(enriched_observations(spark, tables_dir))
+    return summaries.visibility_band_counts(distinct_readings(spark, tables_dir))
 
 
 def weather_type_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,35 +274,35 @@ def weather_type_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def round_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.round_measure(enriched_observations(spark, tables_dir))
+    return summaries.round_measure(distinct_readings(spark, tables_dir))
 
 
 def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.conflicting_readings(enriched_observations(spark, tables_dir))
+    return summaries.conflicting_readings(distinct_readings(spark, tables_dir))
 
 
 def station_hour_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.station_hour_gaps(enriched_observations(spark, tables_dir))
+    return summaries.station_hour_gaps(distinct_readings(spark, tables_dir))
 
 
 def site_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.site_position_changes(enriched_observations(spark, tables_dir))
+    return summaries.site_position_changes(distinct_readings(spark, tables_dir))
 
 
 def region_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.region_backfill(enriched_observations(spark, tables_dir))
+    return summaries.region_backfill(distinct_readings(spark, tables_dir))
 
 
 def wettest_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.wettest_sites(enriched_observations(spark, tables_dir))
+    return summaries.wettest_sites(distinct_readings(spark, tables_dir))
 
 
 def approx_sites_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.approx_sites_per_day(enriched_observations(spark, tables_dir))
+    return summaries.approx_sites_per_day(distinct_readings(spark, tables_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.approx_temperature_quantiles(enriched_observations(spark, tables_dir))
+    return summaries.approx_temperature_quantiles(distinct_readings(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- audits

@@ -84,21 +84,18 @@ def prepare_sites(typed: DataFrame) -> DataFrame:
 DEDUP_COLUMNS = [c for c in S.READING_COLUMNS if c != "Country"]
 
 
-def enrich_observations(
-    valid_clean: DataFrame,
-    weather_codes: DataFrame,
-    compass_points: DataFrame,
-    region_countries: DataFrame,
-) -> DataFrame:
-    """The typed, enriched, deduplicated 19-column observation table.
-
-    Rows are typed and their site names and regions corrected first; they are
-    then deduplicated on the 14 columns that decide every output column, which
-    keeps the shuffle narrow, and only the surviving rows are looked up.
+def deduplicated_readings(valid_clean: DataFrame) -> DataFrame:
+    """The distinct typed readings of the enriched table, before any label lookup.
+
+    Rows are typed and their site names and regions corrected, deduplicated on
+    the 14 columns that decide every enriched column (a narrow shuffle), and
+    given their timestamp and visibility band. It holds exactly the rows of
+    :func:`enrich_observations`; summaries that need no looked-up label read
+    it and skip the lookup joins.
     """
     typed = prepare_sites(cast_columns(valid_clean)).select(*DEDUP_COLUMNS)
     unique = typed.dropDuplicates(DEDUP_COLUMNS)
-    derived = unique.withColumns(
+    return unique.withColumns(
         {
             "ObservationDateTime": F.timestamp_add(
                 "HOUR", F.col("ObservationTime") - F.hour("ObservationDate"), F.col("ObservationDate")
@@ -106,12 +103,32 @@ def enrich_observations(
             "VisibilityDescription": bucketize("Visibility", S.VISIBILITY_BANDS),
         }
     )
-    out = lookup_country(derived, region_countries)
+
+
+def add_labels(readings: DataFrame, weather_codes: DataFrame, compass_points: DataFrame,
+               region_countries: DataFrame) -> DataFrame:
+    """Country, compass and weather labels looked up for deduplicated readings (19 columns)."""
+    out = lookup_country(readings, region_countries)
     out = lookup_compass(out, compass_points)
     out = lookup_weather_type(out, weather_codes)
     return out.select(*S.ENRICHED_COLUMNS)
 
 
+def enrich_observations(
+    valid_clean: DataFrame,
+    weather_codes: DataFrame,
+    compass_points: DataFrame,
+    region_countries: DataFrame,
+) -> DataFrame:
+    """The typed, enriched, deduplicated 19-column observation table.
+
+    Rows are typed and their site names and regions corrected first; they are
+    then deduplicated on the 14 columns that decide every output column, which
+    keeps the shuffle narrow, and only the surviving rows are looked up.
+    """
+    return add_labels(deduplicated_readings(valid_clean), weather_codes, compass_points, region_countries)
+
+
 def with_observation_datetime(valid_clean: DataFrame, out: str = "ObservationDateTime") -> DataFrame:
     """Add the reading timestamp built from the clean date text and hour."""
     return valid_clean.withColumn(out, combine_date_hour(S.DATE_COLUMN, to_bigint("ObservationTime")))
