@@ -357,7 +357,7 @@ def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# The daily-mean query of the reference pipeline, over a Parquet path.
+# Daily mean temperature per day, region and site, over a Parquet dataset addressed by path.
 DAILY_AVERAGE_OVER_PATH_SQL = """
 SELECT ObservationDate, Region, SiteName, ROUND(AVG(CAST(ScreenTemperature AS DECIMAL(18, 6))), 2) AS DailyAverageTemperature
 FROM parquet.`{path}`

@@ -73,7 +73,7 @@ def duplicate_file_detection(feed: DataFrame) -> DataFrame:
     return keyed.join(groups, cond, "inner").select("file_name", "first_file", "copies", "first_landed")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 
 def _flagged_sql() -> str:

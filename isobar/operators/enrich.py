@@ -134,7 +134,7 @@ def with_observation_datetime(valid_clean: DataFrame, out: str = "ObservationDat
     return valid_clean.withColumn(out, combine_date_hour(S.DATE_COLUMN, to_bigint("ObservationTime")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # The typed and enriched tables stated in DuckDB SQL over ``observations`` and
 # the three code tables, used by the tests as an independent statement.
 

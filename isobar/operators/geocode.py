@@ -151,7 +151,7 @@ def nearby_site_pairs(sites: DataFrame, radius_km: float = 2.0, exclude_code: in
     return pairs_within(pts, radius_km, "ForecastSiteCode", "Latitude", "Longitude")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # DuckDB statements; the nearest-place and pair queries are brute force over
 # every (site, place) pair, which is what the grid join must reproduce.
 

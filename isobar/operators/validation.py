@@ -235,7 +235,7 @@ def split_valid(raw: DataFrame, columns: list[str] = S.READING_COLUMNS) -> tuple
     return good, bad
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # The same cleaning and rules stated in DuckDB SQL over the ``observations``
 # table, used by the tests as an independent statement of the results.
 
