@@ -221,3 +221,36 @@ FROM s a, s b WHERE a.ForecastSiteCode < b.ForecastSiteCode
   AND {_distance_sql('a.Latitude', 'a.Longitude', 'b.Latitude', 'b.Longitude')} <= 2.0
 GROUP BY 1, 2
 """
+
+_ANY_REPLIES_SQL = """
+SELECT request_id, ForecastSiteCode, Latitude, Longitude, requested_at, response FROM geocode_responses
+WHERE CASE WHEN json_valid(response) THEN json_type(response, '$.address') END = 'OBJECT'
+"""
+
+
+def _key_sql(key: str) -> str:
+    return f"json_extract_string(response, '$.address.{key}')"
+
+
+OPTIONAL_COLUMN_SQL = f"SELECT request_id, {_key_sql('state_district')} AS state_district FROM ({_ANY_REPLIES_SQL})"
+
+CONFORM_COLUMNS_SQL = f"""
+SELECT request_id, ForecastSiteCode, {_key_sql('town')} AS town, {_key_sql('city')} AS city, {_key_sql('village')} AS village,
+       {_key_sql('state_district')} AS state_district, {_key_sql('county')} AS county,
+       {_key_sql('state')} AS Country, {_key_sql('postcode')} AS Postcode
+FROM ({_OK_REPLIES_SQL})
+"""
+
+FIRST_PRESENT_SQL = f"SELECT request_id, Region FROM ({NORMALIZE_ADDRESSES_SQL})"
+
+CONCAT_PRESENT_SQL = f"SELECT request_id, Locality FROM ({NORMALIZE_ADDRESSES_SQL})"
+
+LATEST_SITE_ADDRESS_SQL = f"""
+SELECT n.ForecastSiteCode, arg_max(n.request_id, (r.requested_at, n.request_id)) AS request_id,
+       max(r.requested_at) AS requested_at,
+       arg_max(r.Latitude, (r.requested_at, n.request_id)) AS Latitude, arg_max(r.Longitude, (r.requested_at, n.request_id)) AS Longitude,
+       arg_max(n.Locality, (r.requested_at, n.request_id)) AS Locality, arg_max(n.Region, (r.requested_at, n.request_id)) AS Region,
+       arg_max(n.Country, (r.requested_at, n.request_id)) AS Country, arg_max(n.Postcode, (r.requested_at, n.request_id)) AS Postcode
+FROM ({NORMALIZE_ADDRESSES_SQL}) n JOIN geocode_responses r USING (request_id)
+GROUP BY n.ForecastSiteCode
+"""
