@@ -105,8 +105,9 @@ def test_tolerant_load_is_rerun_safe(spark, tmp_path):
     assert verdicts == {"ok.csv": "ok", "zero.csv": "no_data"}
 
 
-def test_month_loads_are_idempotent_and_equal_batch(spark, tmp_path):
-    d = dataset("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_month_loads_are_idempotent_and_equal_batch(spark, tmp_path, folder):
+    d = dataset(folder)
     clean = jobs.clean_observations(spark, d)
     store = str(tmp_path / "store")
     months = incremental.delivery_months(clean)
