@@ -254,3 +254,25 @@ SELECT n.ForecastSiteCode, arg_max(n.request_id, (r.requested_at, n.request_id))
 FROM ({NORMALIZE_ADDRESSES_SQL}) n JOIN geocode_responses r USING (request_id)
 GROUP BY n.ForecastSiteCode
 """
+
+SITE_ADDRESSES_SQL = f"""
+SELECT ForecastSiteCode, Latitude, Longitude, Locality, Region, Country, Postcode FROM ({REVERSE_GEOCODE_SQL})
+"""
+
+
+def _region_audit_sql() -> str:
+    from isobar.functions.cleaning import UNICODE_WHITESPACE
+    from isobar.operators.enrich import ENRICHED_OBSERVATIONS_SQL
+
+    ws = "'" + UNICODE_WHITESPACE.replace("'", "''") + "'"
+    return f"""
+WITH e AS (SELECT DISTINCT ForecastSiteCode, Latitude, Longitude, Region, Country FROM ({ENRICHED_OBSERVATIONS_SQL})),
+     g AS ({REVERSE_GEOCODE_SQL})
+SELECT e.ForecastSiteCode, e.Latitude, e.Longitude, e.Region, e.Country, g.Region AS geo_region, g.Country AS geo_country,
+       CASE WHEN e.Country IS NOT NULL AND g.Country IS NOT NULL
+            THEN lower(trim(e.Country, {ws})) = lower(trim(g.Country, {ws})) END AS country_match
+FROM e LEFT JOIN g ON e.ForecastSiteCode = g.ForecastSiteCode AND e.Latitude = g.Latitude AND e.Longitude = g.Longitude
+"""
+
+
+REGION_AUDIT_SQL = _region_audit_sql()
