@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from isobar.session import ensure_checkpoint_dir
 from isobar.sources.tables import load
 
-REACH = 8  # a border is the highest hash value within so many bytes; chunks have 17 bytes on average
+REACH = 16  # a border is the highest hash value within so many bytes; chunks have 33 bytes on average
 MEMORY = 8  # bytes that a hash value depends on
-LEAST_WORDS = 32  # words in successive repeated chunks; a repeated passage of over 50 words has at least as many
+LEAST_WORDS = 25  # words in successive repeated chunks; a repeated passage of over 50 words has at least as many
 
 _GEAR = np.random.default_rng(77).integers(0, 2**32, 256, dtype=np.uint32)
 _PIECE = 1 << 20
@@ -93,7 +93,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, first_word, n_words, also_in, kept) of each passage that other documents have too.
 
-    The span is what whole chunks cover: a few words less than the
+    The span is what whole chunks cover: at most some 25 words less than the
     passage. also_in is one of the other documents; kept is true where no smaller
     doc_id has any of the passage's chunks. Null, empty and short texts have no
     passages, nor have rows without an id. Repeats within one document do not
