@@ -179,14 +179,28 @@ def violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failures per column and rule: the summary the load gate checks before writing."""
-    return validation.failure_summary(violation_report(spark, tables_dir))
+    """Try the gated load of observations; return its stored failures per column and rule.
+
+    Rows mean that the load was refused and the enriched table left as it was.
+    """
+    base = output_dir(spark, "validation_gate", tables_dir)
+    try:
+        etl.gated_load(clean_observations(spark, tables_dir), _lookups(spark, tables_dir), base)
+    except validation.ValidationFailed:
+        pass
+    return etl.gate_summary(spark, base)
 
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write valid rows to a clean table and invalid ones, with their reasons, to a quarantine; return the latter."""
     raw = tables.observations(spark, tables_dir, [*S.LINEAGE, S.LANDED_AT, *S.READING_COLUMNS])
-    _, bad = validation.split_valid(raw)
-    return bad.select(*S.LINEAGE, F.col(S.LANDED_AT).cast("timestamp_ntz").alias(S.LANDED_AT), *S.READING_COLUMNS, "reasons")
+    raw = raw.withColumn(S.LANDED_AT, F.col(S.LANDED_AT).cast("timestamp_ntz"))
+    good, bad = validation.split_valid(raw)
+    base = output_dir(spark, "quarantine_invalid_rows", tables_dir)
+    parquet_io.write_parquet(good, base + "/clean", row_group_rows=None)
+    bad = bad.select(*S.LINEAGE, S.LANDED_AT, *S.READING_COLUMNS, "reasons")
+    parquet_io.write_parquet(bad, base + "/quarantine", row_group_rows=None)
+    return spark.read.schema(bad.schema).parquet(base + "/quarantine")
 
 
 # ---------------------------------------------------------------- tables and dedup
@@ -325,7 +339,7 @@ def duplicate_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.spread(tables.feed_files(spark, tables_dir), ["file_name"])
+    return tables.feed_files(spark, tables_dir)
 
 
 def csv_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,7 +381,7 @@ GROUP BY ObservationDate, Region, SiteName
 
 def parquet_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Caller SQL over the written enriched Parquet, addressed by its path."""
-    path = output_dir(spark, "parquet_sink", tables_dir) + "/enriched"
+    path = output_dir(spark, "parquet_sql", tables_dir) + "/enriched"
     parquet_io.write_parquet(enriched_observations(spark, tables_dir), path, order=sort_order(S.SORT_KEYS))
     return parquet_io.query_parquet(spark, DAILY_AVERAGE_OVER_PATH_SQL.format(path=path)).withColumn(
         "DailyAverageTemperature", F.col("DailyAverageTemperature").cast("double")

@@ -39,24 +39,31 @@ def features(enriched: DataFrame) -> DataFrame:
     )
 
 
-# A band combination predicts only when seen at least this often; rarer ones
-# back off to a coarser level.
-MIN_SUPPORT = 50
+# Readings with the codes' overall shares that are added to each band
+# combination's own: a rare combination so departs from the overall mode only
+# as far as its counts carry.
+PRIOR_READINGS = 20.0
 
 
-def _mode_per_key(known: DataFrame, keys: list[str], out: str, min_support: int) -> DataFrame:
+def _mode_per_key(known: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Per band combination the code with the largest weight: its own count and its share of PRIOR_READINGS."""
     counts = known.groupBy(*keys, CODE).agg(F.count(F.lit(1)).alias("__n"))
     order: Column = F.struct(F.col("__n"), (-F.col(CODE)).alias("__neg_code"))
-    modes = counts.groupBy(*keys).agg(F.max_by(F.col(CODE), order).alias(out), F.sum("__n").alias("__support"))
-    if keys:
-        modes = modes.where(F.col("__support") >= min_support)
-    return modes.drop("__support")
-
-
-def fit(known: DataFrame, min_support: int = MIN_SUPPORT, levels: list[list[str]] = LEVELS) -> list[DataFrame]:
+    if not keys:
+        return counts.agg(F.max_by(F.col(CODE), order).alias(out))
+    overall = known.groupBy(F.col(CODE).alias("__code")).agg(F.count(F.lit(1)).alias("__all"))
+    totals = overall.agg(F.sum("__all").alias("n"), F.max("__all").alias("most"))
+    prior = F.lit(PRIOR_READINGS) / totals.select("n").scalar()
+    counts = counts.join(overall, F.col(CODE) == F.col("__code")).withColumn("__n", F.col("__n") + prior * F.col("__all"))
+    best = counts.groupBy(*keys).agg(F.max_by(F.col(CODE), order).alias(out), F.max("__n").alias("__weight"))
+    # Where even the best code seen weighs less than the overall mode's share, the next level decides.
+    return best.where(F.col("__weight") >= prior * totals.select("most").scalar()).drop("__weight")
+
+
+def fit(known: DataFrame, levels: list[list[str]] = LEVELS) -> list[DataFrame]:
     """One table per back-off level: band key to its most frequent code (ties to the smaller code)."""
     feats = features(known).where(F.col(CODE).isNotNull())
-    return [_mode_per_key(feats, keys, f"__pred{i}", min_support) for i, keys in enumerate(levels)]
+    return [_mode_per_key(feats, keys, f"__pred{i}") for i, keys in enumerate(levels)]
 
 
 def predict(rows: DataFrame, model: list[DataFrame], levels: list[list[str]] = LEVELS) -> DataFrame:

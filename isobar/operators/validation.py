@@ -34,7 +34,7 @@ class ValidationFailed(Exception):
 
     def __init__(self, failures: list[tuple[str, str, int]]):
         self.failures = failures
-        lines = ", ".join(f"{c}:{r}={n}" for c, r, n in failures[:20])
+        lines = ", ".join(f"{c}:{r}={n}" for c, r, n in failures)
         super().__init__(f"{len(failures)} column/rule pairs failed validation: {lines}")
 
 

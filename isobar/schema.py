@@ -127,6 +127,14 @@ ENRICHED_COLUMNS = READING_COLUMNS + [
     "WeatherType",
 ]
 
+# The same columns with their types, for reading stored tables that may hold no rows yet.
+ENRICHED_SCHEMA = (
+    "ForecastSiteCode bigint, ObservationTime bigint, ObservationDate timestamp_ntz, WindDirection bigint, WindSpeed bigint, "
+    "WindGust bigint, Visibility bigint, ScreenTemperature double, Pressure bigint, SignificantWeatherCode bigint, SiteName string, "
+    "Latitude double, Longitude double, Region string, Country string, ObservationDateTime timestamp_ntz, "
+    "VisibilityDescription string, WindCompass string, WeatherType string"
+)
+
 # Keys of the stored sort order of enriched observations.
 SORT_KEYS = ["ObservationDate", "ObservationTime", "Region", "SiteName"]
 

@@ -18,25 +18,10 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than cores.
-
-    Large inputs already split into many tasks and pass through unchanged; a
-    table stored as a few big row groups gets one hash shuffle on ``keys``
-    (row identity columns, so the split is even and needs no sort) and the
-    per-row work after it runs on every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    cols = [c for c in (keys or df.columns) if c in df.columns] or df.columns
-    return df.repartition(cores, *cols)
-
-
 def observations(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The scanned reading rows, pruned to ``columns`` before any spreading shuffle."""
+    """The scanned reading rows, pruned to ``columns``."""
     df = load(spark, tables_dir, "observations")
-    return spread(df.select(*columns) if columns else df, ["source_file", "line_no"])
+    return df.select(*columns) if columns else df
 
 
 def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,10 +60,11 @@ def _rows(values):
 
 
 GOOD = {
-    "ForecastSiteCode": "3002", "ObservationTime": "7", "ObservationDate": "2024-02-05T06:30:00",
-    "WindDirection": "16", "WindSpeed": "12.0", "Visibility": "40000", "ScreenTemperature": "5",
-    "Pressure": "997", "SignificantWeatherCode": "8", "SiteName": "BALTASOUND (3002)", "Latitude": "-90",
-    "Longitude": "-0.854", "Region": "Orkney & Shetland",
+    # A made-up station.
+    "ForecastSiteCode": "7411", "ObservationTime": "21", "ObservationDate": "2024-02-05T06:30:00",
+    "WindDirection": "16", "WindSpeed": "33.0", "Visibility": "7500", "ScreenTemperature": "-4",
+    "Pressure": "1023", "SignificantWeatherCode": "12", "SiteName": "QUARRY FLATS (7411)", "Latitude": "-90",
+    "Longitude": "-3.77", "Region": "East Midlands",
 }
 
 
@@ -74,7 +75,7 @@ def readings(spark, rows):
 
 
 def test_rules_report_every_failure_and_validity_agrees(spark):
-    bad = dict(GOOD, WindSpeed="12mph", ObservationDate="2024-02-30T00:00:00", SiteName="NAME; (3002)",
+    bad = dict(GOOD, WindSpeed="12mph", ObservationDate="2024-02-30T00:00:00", SiteName="NAME; (7411)",
                ObservationTime="24", Latitude=" ")
     df = validation.clean_readings(readings(spark, [GOOD, bad, dict(GOOD, ObservationDate="2024-2-05T00:00:00")]))
     report = {(r.line_no, r.column, r.rule) for r in validation.violation_report(df).collect()}
@@ -108,7 +109,7 @@ def test_gate_raises_with_summary(spark):
     "raw,code,want",
     [("ST. ANVER HEAD (3001)", 3001, "St. Anver Head"), ("KING'S HOLM (3001)", 3001, "King'S Holm"),
      ("NO.2 (3001)", 3001, "No.2"), ("LINMOOR (S. MAST) (3001)", 3001, "Linmoor (S. Mast)"),
-     ("HULL EAST (99214)", 99214, "Hull East"), ("X", 3001, ""), ("ÉCOLE-ÅS (3001)", 3001, "École-Ås")],
+     ("MOSS END (70438)", 70438, "Moss End"), ("X", 3001, ""), ("ÉCOLE-ÅS (3001)", 3001, "École-Ås")],
 )
 def test_site_name_suffix_and_title_case(spark, raw, code, want):
     df = spark.createDataFrame([(raw, code)], "n string, c bigint")
@@ -291,3 +292,20 @@ def test_imputation_learns_signal_and_beats_constant_guess(spark):
     df = df.withColumn("VisibilityDescription", bucketize("Visibility", S.VISIBILITY_BANDS))
     acc = imputation.holdout_accuracy(df).first()
     assert acc.accuracy > 0.8 > acc.baseline_accuracy
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/London"])
+def test_hour_gaps_do_not_depend_on_the_time_zone(spark, zone):
+    # Made-up readings around the start of British summer time.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = spark.sql("""SELECT 1L AS ForecastSiteCode, t AS ObservationDateTime FROM VALUES
+            (TIMESTAMP_NTZ'2024-03-30 22:15:07.5'), (TIMESTAMP_NTZ'2024-03-31 01:30:00'), (TIMESTAMP_NTZ'2024-04-01 03:00:00') AS v(t)""")
+        gaps = summaries.station_hour_gaps(rows)
+        assert dict(gaps.dtypes)["first_hour"] == dict(gaps.dtypes)["last_hour"] == "timestamp_ntz"
+        row = gaps.first()
+        assert (str(row.first_hour), str(row.last_hour), row.hours_present, row.hours_missing) == (
+            "2024-03-30 22:00:00", "2024-04-01 03:00:00", 3, 27)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
