@@ -29,7 +29,7 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_digits", "n_marks", "n_lines"]
 COUNTS_SCHEMA = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
 
-FIT_ROWS = 20_000  # labelled documents the forest is grown from, at most
+FIT_ROWS = 20_000  # labelled documents the forest is grown from, about, if there are more
 TREES = 100
 TREE_ROWS = 256
 SCORE_STEPS = 1000
@@ -155,13 +155,14 @@ def _base_passed() -> F.Column:
 def fit(counts: DataFrame, labels: DataFrame) -> QualityModel:
     """Grow the forest and calibrate its threshold on documents with a quality label (1 good, 0 junk).
 
-    The forest is grown from at most FIT_ROWS labelled documents, those with the
-    smallest hashes of their id. The threshold comes from the scores of all
+    The forest is grown from all labelled documents, or from about FIT_ROWS of
+    them chosen by a hash of their id. The threshold comes from the scores of all
     labelled documents. Without labels of both kinds the forest rejects nothing.
     """
     quality = labels.where("quality in (0, 1)").select("doc_id", "quality")
     labelled = counts.where(_base_passed()).join(quality, "doc_id")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(FIT_ROWS).select(*COUNTS).toPandas()
+    one_in = max(1, -(-labelled.count() // FIT_ROWS))
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select(*COUNTS).toPandas().sort_values(COUNTS)
     if not len(sample):
         return QualityModel(None, 1.0)
     model = QualityModel(IsolationForest(ratios(sample.to_numpy())), 1.0)

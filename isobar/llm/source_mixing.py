@@ -21,8 +21,8 @@ SEED = 11
 BUCKETS = 4096  # parts of a leaf's random order
 LONG_FORM = 3000  # characters from which a text counts as long
 
-DOMAIN = F.when(F.length("text") >= LONG_FORM, "long_form").otherwise("short_form")
-LEVELS = {"domain": DOMAIN, "lang": F.col("lang"), "source": F.col("source")}
+# Levels of the tree from the top, as SQL over the documents' columns.
+LEVELS = {"domain": f"if(length(text) >= {LONG_FORM}, 'long_form', 'short_form')", "lang": "lang", "source": "source"}
 # Target weights among siblings; whatever is not named has weight 1.
 WEIGHTS = [("domain", "long_form", 3.0), ("domain", "short_form", 2.0), ("lang", "en", 3.0)]
 
@@ -68,7 +68,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: DataFrame, budge
     return nodes
 
 
-def mix(docs: DataFrame, levels: dict[str, Column], weights: DataFrame, share: float = 1.0, epochs: int = MOST_EPOCHS, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, levels: dict[str, str], weights: DataFrame, share: float = 1.0, epochs: int = MOST_EPOCHS, seed: int = SEED) -> DataFrame:
     """One row per document with its leaf, its tokens and ``copies``, the number of epochs that take it.
 
     The budget is ``share`` of all tokens. A leaf's stream ends with the document
@@ -80,7 +80,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: DataFrame, share: f
     ensure_checkpoint_dir(docs.sparkSession)
     names = list(levels)
     order = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.select("doc_id", *(c.alias(n) for n, c in levels.items()), word_count(F.col("text")).alias("tokens"), order.alias("place"))
+    rows = docs.select("doc_id", *(F.expr(c).alias(n) for n, c in levels.items()), word_count(F.col("text")).alias("tokens"), order.alias("place"))
     rows = rows.withColumn("bucket", F.pmod(F.shiftright("place", 40), F.lit(BUCKETS))).checkpoint()
     buckets = rows.groupBy(*names, "bucket").agg(F.sum("tokens").alias("tokens"))
     leaves = buckets.groupBy(*names).agg(F.sum("tokens").alias("one_epoch"), (F.sum("tokens") * epochs).alias("tokens")).where("tokens > 0")
@@ -108,7 +108,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: DataFrame, share: f
     return rows.join(limits, in_leaf(rows, limits), "left").select("doc_id", *names, "tokens", F.coalesce(copies, F.lit(0)).cast("int").alias("copies"))
 
 
-def take_mixture(docs: DataFrame, levels: dict[str, Column], weights: DataFrame, share: float = 1.0, epochs: int = MOST_EPOCHS) -> DataFrame:
+def take_mixture(docs: DataFrame, levels: dict[str, str], weights: DataFrame, share: float = 1.0, epochs: int = MOST_EPOCHS) -> DataFrame:
     """The documents of the mixture with all their columns, each as often as its leaf's stream takes it."""
     plan = mix(docs, levels, weights, share, epochs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("times"))
     plan = plan.select(F.col("doc_id").alias("taken_id"), "times")
