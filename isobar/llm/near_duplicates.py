@@ -7,10 +7,13 @@ retained values meet in an inverted list. The sketch of the union estimates how
 similar a pair is, and the full shingle sets decide. Groups are the connected
 components of the confirmed links.
 
-In a list, every member is compared with its most central members only: those
-whose retained values occur in the most documents. For lists of up to LEADERS
-members these are all pairs; in larger ones the work stays proportional to the
-members, and an original that was copied with changes many times comes first.
+In a list, every member is first compared with its most central members: those
+whose retained values occur in the most documents, so an original that was
+copied with changes many times comes early. That joins most of a long list
+without comparing all its pairs. Where a long list still holds several groups,
+its members are compared across groups by their rarest shingles: of two sets
+that overlap by SIMILARITY percent, the rarest quarters always share a shingle,
+while a passage that many documents quote is not among them.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.llm.components import connected_components
@@ -32,6 +35,7 @@ SIMILARITY = 75  # least intersection in percent of the union
 SKETCH = 20  # retained values; a pair at SIMILARITY shares no list with a chance of about 5 in a million
 LEAST_ESTIMATE = 0.35  # estimates this far below SIMILARITY occur with a chance of about 3 in 100,000
 LEADERS = 6
+BATCH_VALUES = 1 << 18  # shingles sent to Spark at a time, or those of one document
 
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, sketch array<long>"
 
@@ -55,6 +59,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()], pa.int64()), pa.array([values], pa.binary())], names=["doc_id", "shingles"])
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, sets, held = [], [], 0
+        for i, text in enumerate(batch.column(1)):
+            values = shingle_set(text.as_py() or b"").view(np.int64)
+            ids.append(np.full(len(values), batch.column(0)[i].as_py()))
+            sets.append(values)
+            held += len(values)
+            if held >= BATCH_VALUES or i == len(batch) - 1:
+                columns = [pa.array(np.concatenate(x), pa.int64()) for x in (ids, sets)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key"])
+                ids, sets, held = [], [], 0
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         alike = []
@@ -65,26 +83,71 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of representatives worth comparing in full."""
-    ids = classes.where(F.size("sketch") > 1)
+def _inverted_lists(classes: DataFrame) -> DataFrame:
+    """(key, doc_id, n) for every two successive retained values that n > 1 representatives share."""
     next_value = F.transform(F.expr("slice(sketch, 1, size(sketch) - 1)"), lambda v, i: F.xxhash64(v, F.get("sketch", i + 1)))
-    entries = ids.select("doc_id", F.explode(next_value).alias("key"))
+    entries = classes.where(F.size("sketch") > 1).select("doc_id", F.explode(next_value).alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    lists = entries.join(shared, "key").checkpoint()
+    return entries.join(shared, "key")
+
+
+def _pair(left: str, right: str) -> list[Column]:
+    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
+
+
+def _pairs_with_central(lists: DataFrame) -> DataFrame:
+    """Every list member with each of the list's LEADERS most central members."""
     central = lists.groupBy("doc_id").agg(F.sum(F.log2("n")).alias("weight"))
     lists = lists.join(central, "doc_id")
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "doc_id"))
     leaders = lists.withColumn("rank", rank).where(F.col("rank") <= LEADERS).select("key", F.col("doc_id").alias("leader"))
-    pairs = lists.join(leaders, "key").where("doc_id != leader")
-    pairs = pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    return lists.join(leaders, "key").where("doc_id != leader").select(*_pair("doc_id", "leader")).distinct()
+
+
+def _outside_main_group(lists: DataFrame) -> DataFrame:
+    """Lists (key, doc_id, component) that hold several components; ``outside`` marks members not of the largest one."""
+    sizes = lists.groupBy("key", "component").agg(F.count("*").alias("members"))
+    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("groups"))
+    return lists.join(main.where("groups > 1"), "key").withColumn("outside", F.col("component") != F.col("main"))
+
+
+def _pairs_across_groups(texts: DataFrame, lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of different components that long lists hold and whose rarest shingles meet."""
+    long_lists = lists.where(F.col("n") > LEADERS + 1).join(groups, "doc_id")
+    members = _outside_main_group(long_lists).select("doc_id").distinct().join(groups, "doc_id").checkpoint()
+    entries = texts.join(members, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, key long").distinct().checkpoint()
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    from_commonest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), "key"))
+    rare = (
+        entries.join(shared, "key").withColumn("position", from_commonest).join(members, "doc_id")
+        .where(100 * F.col("position") >= SIMILARITY * F.col("n_shingles")).select("key", "doc_id", "component")
+    )
+    rare = _outside_main_group(rare.checkpoint()).checkpoint()
+    others = rare.where("outside").select("key", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
+    return rare.join(others, "key").where("component != other_component").select(*_pair("doc_id", "other")).distinct()
+
+
+def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) that the union's sketch finds likely and the full shingle sets confirm."""
     for side in "ab":
         part = classes.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n_shingles").alias(f"n_{side}"))
         pairs = pairs.join(part, side)
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     in_both = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
     sizes = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
-    return pairs.where(sizes & (in_both >= LEAST_ESTIMATE * F.size(union))).select("a", "b")
+    pairs = pairs.where(sizes & (in_both >= LEAST_ESTIMATE * F.size(union))).select("a", "b").checkpoint()
+    members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = texts.join(members, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary")
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
+    return pairs.mapInArrow(_confirmed, "a long, b long")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (doc_id, n_shingles, component) after joining the components that links lead to."""
+    found = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    component = F.coalesce("joined", "component").alias("component")
+    return groups.join(found, "component", "left").select("doc_id", "n_shingles", component)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -105,15 +168,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
         .checkpoint()
     )
-    pairs = _candidates(classes).checkpoint()
-    members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = texts.join(members, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary")
-    compared = pairs
+    lists = _inverted_lists(classes).checkpoint()
+    groups = classes.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
+    groups = _joined(groups, _links(_pairs_with_central(lists), classes, texts)).checkpoint()
+    across = _links(_pairs_across_groups(texts, lists, groups), classes, texts)
     for side in "ab":
-        compared = compared.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-    components = connected_components(compared.mapInArrow(_confirmed, "a long, b long"))
-    groups = classes.join(components, classes.doc_id == components.id, "left")
-    groups = groups.select("set_key", F.coalesce("component", "doc_id").alias("found"))
+        across = across.join(groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"component_{side}")), side)
+    groups = _joined(groups, across.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    groups = classes.join(groups, "doc_id").select("set_key", F.col("component").alias("found"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id")).alias("component_id")
     return sketches.join(groups, "set_key", "left").select(
         "doc_id", "n_shingles", component, F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
