@@ -115,16 +115,19 @@ def _pairs_across_groups(texts: DataFrame, lists: DataFrame, groups: DataFrame)
     """Pairs of different components that long lists hold and whose rarest shingles meet."""
     long_lists = lists.where(F.col("n") > LEADERS + 1).join(groups, "doc_id")
     members = _outside_main_group(long_lists).select("doc_id").distinct().join(groups, "doc_id").checkpoint()
-    entries = texts.join(members, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, key long").distinct().checkpoint()
+    entries = texts.join(members, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, key long")
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     from_commonest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), "key"))
     rare = (
         entries.join(shared, "key").withColumn("position", from_commonest).join(members, "doc_id")
-        .where(100 * F.col("position") >= SIMILARITY * F.col("n_shingles")).select("key", "doc_id", "component")
+        .where(100 * F.col("position") >= SIMILARITY * F.col("n_shingles")).drop("n").checkpoint()
     )
-    rare = _outside_main_group(rare.checkpoint()).checkpoint()
-    others = rare.where("outside").select("key", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    return rare.join(others, "key").where("component != other_component").select(*_pair("doc_id", "other")).distinct()
+    rare = _outside_main_group(rare)
+    others = rare.where("outside").select("key", *(F.col(c).alias(f"other_{c}") for c in members.columns), F.col("position").alias("other_position"))
+    # Two sets share no more shingles than lie between the rarest shared one and the commonest in either.
+    most_shared = F.least("position", "other_position")
+    enough = (100 + SIMILARITY) * most_shared >= SIMILARITY * (F.col("n_shingles") + F.col("other_n_shingles"))
+    return rare.join(others, "key").where((F.col("component") != F.col("other_component")) & enough).select(*_pair("doc_id", "other_doc_id")).distinct()
 
 
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
