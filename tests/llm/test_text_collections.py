@@ -99,6 +99,24 @@ def test_near_duplicates_match_all_pairs(spark):
             for _ in range(rng.randrange(0, 1 + len(words) // 40)):
                 changed[rng.randrange(len(words))] = f"new{copy}"
             texts.append(" ".join(changed))
+    check_near_duplicates(spark, texts)
+
+
+def test_near_duplicates_among_many_quotes_of_one_passage(spark):
+    """Long lists that hold many groups: links must not depend on which members are compared first."""
+    rng, passage, texts = random.Random(8), prose(99, 60), []
+    for group in range(40):
+        own = prose(1000 + group, rng.choice([12, 20, 30])).split()
+        texts.append(f"{passage} {' '.join(own)}")
+        for _ in range(rng.randrange(4)):
+            own = own[rng.randrange(9):] + prose(rng.randrange(10**6), rng.randrange(9)).split()
+            texts.append(f"{passage} {' '.join(own)}")
+    rng.shuffle(texts)
+    check_near_duplicates(spark, texts)
+
+
+def check_near_duplicates(spark, texts):
+    """Compare the groups found with those of a comparison of all pairs."""
     sets = []
     for t in texts:
         w = t.lower().split()
