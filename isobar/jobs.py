@@ -224,6 +224,13 @@ def enrich_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched_observations(spark, tables_dir)
 
 
+def current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched reading delivered last for each station and time, with its landing time and number of versions."""
+    latest = enrich.current_readings(valid_observations(spark, tables_dir, extra=[S.LANDED_AT]))
+    found = _lookups(spark, tables_dir)
+    return enrich.add_labels(latest, found.weather_codes, found.compass_points, found.region_countries, [S.LANDED_AT, "versions"])
+
+
 def sort_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_row_positions(enriched_observations(spark, tables_dir), sort_order(S.SORT_KEYS))
 
@@ -448,8 +455,7 @@ def normalize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_site_address(spark: SparkSession, tables_dir: str) -> DataFrame:
-    addresses = geocode.normalize_addresses(_replies(spark, tables_dir))
-    return geocode.latest_site_address(addresses, tables.geocode_responses(spark, tables_dir))
+    return geocode.latest_site_address(tables.geocode_responses(spark, tables_dir))
 
 
 def geocode_call_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

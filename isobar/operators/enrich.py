@@ -94,8 +94,11 @@ def deduplicated_readings(valid_clean: DataFrame) -> DataFrame:
     it and skip the lookup joins.
     """
     typed = prepare_sites(cast_columns(valid_clean)).select(*DEDUP_COLUMNS)
-    unique = typed.dropDuplicates(DEDUP_COLUMNS)
-    return unique.withColumns(
+    return _with_time_and_band(typed.dropDuplicates(DEDUP_COLUMNS))
+
+
+def _with_time_and_band(typed: DataFrame) -> DataFrame:
+    return typed.withColumns(
         {
             "ObservationDateTime": F.timestamp_add(
                 "HOUR", F.col("ObservationTime") - F.hour("ObservationDate"), F.col("ObservationDate")
@@ -105,13 +108,31 @@ def deduplicated_readings(valid_clean: DataFrame) -> DataFrame:
     )
 
 
+def current_readings(valid_clean: DataFrame) -> DataFrame:
+    """The reading delivered last for each station and time, before any label lookup.
+
+    Ships and platforms share one code, so theirs are told apart by position as
+    well. The last delivery wins whole, its nulls included; ``landed_at`` is when
+    it landed and ``versions`` counts the different readings delivered.
+    """
+    delivery = F.struct(F.col(S.LANDED_AT).cast("timestamp_ntz").alias(S.LANDED_AT), S.SOURCE_FILE, S.LINE_NO)
+    typed = prepare_sites(cast_columns(valid_clean)).select(*DEDUP_COLUMNS, delivery.alias("__delivery"))
+    versions = _with_time_and_band(typed.groupBy(*DEDUP_COLUMNS).agg(F.max("__delivery").alias("__delivery")))
+    shared = F.col("ForecastSiteCode") == F.lit(S.SHIP_CODE)
+    position = F.when(shared, F.struct("Latitude", "Longitude"))
+    latest = versions.groupBy("ForecastSiteCode", "ObservationDateTime", position.alias("__position")).agg(
+        F.max_by(F.struct(*versions.columns), "__delivery").alias("__r"), F.count(F.lit(1)).alias("versions")
+    )
+    return latest.select("__r.*", "versions").withColumn(S.LANDED_AT, F.col("__delivery.landed_at")).drop("__delivery")
+
+
 def add_labels(readings: DataFrame, weather_codes: DataFrame, compass_points: DataFrame,
-               region_countries: DataFrame) -> DataFrame:
-    """Country, compass and weather labels looked up for deduplicated readings (19 columns)."""
+               region_countries: DataFrame, kept: list[str] | None = None) -> DataFrame:
+    """Country, compass and weather labels looked up for deduplicated readings (19 columns and the ``kept`` ones)."""
     out = lookup_country(readings, region_countries)
     out = lookup_compass(out, compass_points)
     out = lookup_weather_type(out, weather_codes)
-    return out.select(*S.ENRICHED_COLUMNS)
+    return out.select(*S.ENRICHED_COLUMNS, *(kept or []))
 
 
 def enrich_observations(

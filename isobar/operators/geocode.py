@@ -20,15 +20,15 @@ ADDRESS_KEYS = ["town", "city", "village", "state_district", "county", "state",
 CALL_COLUMNS = ["request_id", "ForecastSiteCode", "Latitude", "Longitude"]
 
 
-def parse_replies(responses: DataFrame, only_ok: bool = True) -> DataFrame:
+def parse_replies(responses: DataFrame, only_ok: bool = True, call_columns: list[str] = CALL_COLUMNS) -> DataFrame:
     """Replies whose body is a complete JSON object holding an ``address`` object.
 
     Returns the call columns plus ``address`` (every key with its text value,
     JSON escapes decoded). With ``only_ok`` only HTTP 200 replies are kept.
     """
     src = responses.where(F.col("http_status") == 200) if only_ok else responses
-    parsed = src.select(*CALL_COLUMNS, F.from_json("response", REPLY_SCHEMA, {"mode": "PERMISSIVE"}).alias("__r"))
-    return parsed.where(F.col("__r.address").isNotNull()).select(*CALL_COLUMNS, F.col("__r.address").alias("address"))
+    parsed = src.select(*call_columns, F.from_json("response", REPLY_SCHEMA, {"mode": "PERMISSIVE"}).alias("__r"))
+    return parsed.where(F.col("__r.address").isNotNull()).select(*call_columns, F.col("__r.address").alias("address"))
 
 
 def address_value(address: Column | str, key: str) -> Column:
@@ -62,11 +62,11 @@ def conform_columns(parsed: DataFrame) -> DataFrame:
     )
 
 
-def normalize_addresses(parsed: DataFrame) -> DataFrame:
-    """The five-column address table of successful replies."""
+def normalize_addresses(parsed: DataFrame, kept: list[str] | None = None) -> DataFrame:
+    """The address table of successful replies, with the ``kept`` columns of each call."""
     a = F.col("address")
     return parsed.select(
-        "request_id", "ForecastSiteCode",
+        "request_id", "ForecastSiteCode", *(kept or []),
         locality(address_value(a, "town"), address_value(a, "city"), address_value(a, "village")).alias("Locality"),
         first_present(address_value(a, "state_district"), address_value(a, "county")).alias("Region"),
         address_value(a, "state").alias("Country"),
@@ -74,14 +74,12 @@ def normalize_addresses(parsed: DataFrame) -> DataFrame:
     )
 
 
-def latest_site_address(addresses: DataFrame, responses: DataFrame) -> DataFrame:
+def latest_site_address(responses: DataFrame) -> DataFrame:
     """One address per station: from its latest successful reply (ties to the larger request id)."""
-    calls = responses.select(
-        F.col("request_id").alias("__rid"), F.col("Latitude"), F.col("Longitude"),
-        F.col("requested_at").cast("timestamp_ntz").alias("requested_at"),
-    )
-    rows = addresses.join(calls, addresses["request_id"] == calls["__rid"], "inner")
-    payload = F.struct("request_id", "requested_at", "Latitude", "Longitude", "Locality", "Region", "Country", "Postcode")
+    asked = ["requested_at", "Latitude", "Longitude"]
+    calls = responses.withColumn("requested_at", F.col("requested_at").cast("timestamp_ntz"))
+    rows = normalize_addresses(parse_replies(calls, call_columns=[*CALL_COLUMNS, "requested_at"]), asked)
+    payload = F.struct("request_id", *asked, *PLACE_COLUMNS)
     latest = rows.groupBy("ForecastSiteCode").agg(
         F.max_by(payload, F.struct("requested_at", "request_id")).alias("__a")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from isobar import jobs
 from isobar import schema as S
-from isobar.operators import validation
+from isobar.operators import enrich, validation
 from isobar.plans import etl, incremental
 from isobar.sources import csv_out, feed_files, parquet_io, tables
 from isobar.streaming import file_stream as FS
@@ -220,3 +220,24 @@ def test_single_csv_file_round_trip(spark, tmp_path):
     back = csv_out.read_single_csv(spark, path, "k bigint, x double, s string").collect()
     assert sorted((r.k, r.x) for r in back) == [(1, 0.0005), (2, None), (3, -180.0)]
     assert not [p for p in os.listdir(tmp_path) if "parts" in p]
+
+
+def test_current_readings_are_those_delivered_last(spark):
+    """Against a plain loop over every valid row."""
+    valid = jobs.valid_observations(spark, dataset("sf0.001"), extra=["landed_at"])
+    typed = enrich.with_observation_datetime(valid)
+    last = {}
+    for r in enrich.cast_columns(typed).collect():
+        position = (r.Latitude, r.Longitude) if r.ForecastSiteCode == S.SHIP_CODE else None
+        key, delivery = (r.ForecastSiteCode, r.ObservationDateTime, position), (r.landed_at, r.source_file, r.line_no)
+        if key not in last or delivery > last[key][0]:
+            last[key] = delivery, (r.ScreenTemperature, r.WindGust, r.Pressure, r.Visibility)
+    got, versions = {}, 0
+    for r in jobs.current_readings(spark, dataset("sf0.001")).collect():
+        position = (r.Latitude, r.Longitude) if r.ForecastSiteCode == S.SHIP_CODE else None
+        key = r.ForecastSiteCode, r.ObservationDateTime, position
+        assert key not in got
+        got[key] = r.ScreenTemperature, r.WindGust, r.Pressure, r.Visibility
+        versions += r.versions
+    assert got == {k: v for k, (_, v) in last.items()}
+    assert versions == jobs.enrich_observations(spark, dataset("sf0.001")).count()
