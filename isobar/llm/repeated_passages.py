@@ -22,7 +22,7 @@ from isobar.sources.tables import load
 
 REACH = 16  # a border is the highest hash value within so many bytes; chunks have 33 bytes on average
 MEMORY = 8  # bytes that a hash value depends on
-LEAST_WORDS = 25  # words in successive repeated chunks; a repeated passage of over 50 words has at least as many
+LEAST_WORDS = 25  # words in successive repeated chunks, all parts together; a repeated passage of over 50 words has at least as many
 
 _GEAR = np.random.default_rng(77).integers(0, 2**32, 256, dtype=np.uint32)
 _PIECE = 1 << 20
@@ -95,7 +95,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     The span is what whole chunks cover: at most some 25 words less than the
     passage. also_in is one of the other documents; kept is true where no smaller
-    doc_id has any of the passage's chunks. Null, empty and short texts have no
+    doc_id has the chunks. Where that changes within a passage, it is given in
+    parts, which overlap by one chunk. Each shared chunk is so kept in
+    the first document that has it. Null, empty and short texts have no
     passages, nor have rows without an id. Repeats within one document do not
     count, nor do rows that repeat a doc_id. An empty table gives no rows.
     """
@@ -104,14 +106,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     chunks = texts.mapInArrow(_chunks, _CHUNKS_SCHEMA)
     owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
     shared = chunks.join(owners, "digest").drop("digest")
-    position = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("chunk"))
-    runs = shared.withColumn("run", F.col("chunk") - position).groupBy("doc_id", "run")
-    other = F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))
-    passages = runs.agg(
-        F.min("first_word").alias("first_word"), (F.max("end_word") - F.min("first_word")).alias("n_words"),
-        F.min(other).alias("also_in"), (F.min("low") == F.col("doc_id")).alias("kept"),
+    # Successive chunks with the same decision make a passage; adjoining ones together must be long enough.
+    shared = shared.withColumn("kept", F.col("low") == F.col("doc_id"))
+    position = F.dense_rank().over(Window.partitionBy("doc_id", "kept").orderBy("chunk"))
+    other = F.when(F.col("kept"), F.col("high")).otherwise(F.col("low"))
+    passages = shared.withColumn("part", F.col("chunk") - position).groupBy("doc_id", "kept", "part").agg(
+        F.min("chunk").alias("chunk"), (F.max("chunk") - F.min("chunk") + 1).alias("n_chunks"),
+        F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), F.min(other).alias("also_in"),
     )
-    return passages.where(F.col("n_words") >= LEAST_WORDS).drop("run")
+    before = F.sum("n_chunks").over(Window.partitionBy("doc_id").orderBy("chunk")) - F.col("n_chunks")
+    run = Window.partitionBy("doc_id", "run")
+    run_words = F.max("end_word").over(run) - F.min("first_word").over(run)
+    passages = passages.withColumn("run", F.col("chunk") - before).withColumn("run_words", run_words).where(F.col("run_words") >= LEAST_WORDS)
+    return passages.select("doc_id", "first_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "also_in", "kept")
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

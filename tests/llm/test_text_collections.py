@@ -214,6 +214,15 @@ def test_shared_passages_are_found_despite_insertions(spark):
     assert {(r.doc_id, r.also_in, r.kept) for r in found} == {(3, 9, True), (9, 3, False)}
 
 
+def test_copies_that_quote_an_earlier_document_keep_their_own_text_once(spark):
+    quote, before, after = prose(77, 60), prose(78, 100), prose(79, 100)
+    texts = [f"{prose(1, 50)} {quote} {prose(2, 50)}", prose(3, 200), *[f"{before} {quote} {after}"] * 2]
+    found = repeated_passages.repeated_passages(docs(spark, texts)).collect()
+    kept = {n: {w for r in found if r.doc_id == n and r.kept for w in range(r.first_word, r.first_word + r.n_words)} for n in range(4)}
+    assert {*range(10, 95), *range(165, 250)} <= kept[2] and not kept[2] & {*range(115, 145)}
+    assert len(kept[0]) > 40 and not kept[3]
+
+
 def test_licences_are_found_inside_other_text(spark):
     long_text = license_scan.TEMPLATES[1][1].replace("free of charge", "at no charge")
     texts = [f"{prose(n, 40)}\n{t} {prose(n + 50, 40)}" for n, (_, t) in enumerate(license_scan.TEMPLATES)] + [long_text, prose(9, 400)]
