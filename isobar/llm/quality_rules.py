@@ -3,8 +3,11 @@
 Each text is reduced to counts (words, symbols, repeated lines, repeated
 eight-word windows and so on). Two fixed rules reject texts that are very short
 or mostly repetition. The others are judged by an isolation forest over ratios
-of these counts: random splits isolate unusual documents after few steps. The
-score at which a document counts as junk is calibrated on labelled documents.
+of symbols, punctuation and capitals: random splits isolate unusual documents
+after few steps. The score at which a document counts as junk is calibrated on
+labelled documents. The ratios of the other counts must lie near those of good
+labelled documents. They are no features of the forest, as good documents vary
+in them so much that it would then miss much of the junk.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ FIT_ROWS = 20_000  # labelled documents the forest is grown from, about, if ther
 TREES = 100
 TREE_ROWS = 256
 SCORE_STEPS = 1000
+USUAL = [0.5, 99.5]  # percentiles of good documents between which a ratio is usual
+LEAST_RANGE = 0.2  # a ratio may leave the usual range by the range's width, or by this if that is more
 GOOD_LOSS_WEIGHT = 20.0  # losing a share of good documents costs this many times missing that share of junk
 
 
@@ -89,6 +94,13 @@ def ratios(counts: np.ndarray) -> np.ndarray:
     return np.column_stack([symbols / np.maximum(words, 1), marks / np.maximum(words, 1), upper / np.maximum(chars, 1)])
 
 
+def shape(counts: np.ndarray) -> np.ndarray:
+    """Share of digits, doublings of word length, shares of repeated lines and words, and lines per word."""
+    words, chars, _, dup_lines, repeated, _, digits, _, lines = counts.astype(np.float64).T
+    words, chars, all_lines = (np.maximum(x, 1) for x in (words, chars, lines))
+    return np.column_stack([digits / chars, np.log2(chars / words), dup_lines / all_lines, repeated / words, lines / words])
+
+
 class IsolationForest:
     """Trees of random splits; documents isolated after few splits score near 1."""
 
@@ -136,15 +148,18 @@ def _mean_path(n: int) -> float:
 
 @dataclass
 class QualityModel:
-    """A grown forest and the highest score that still counts as good."""
+    """A grown forest, the highest score that still counts as good, and the limits of each ratio of shape()."""
 
     forest: IsolationForest | None
     highest: float
+    limits: tuple[np.ndarray | float, np.ndarray | float] = (-np.inf, np.inf)
 
     def judge(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For rows of counts: whether a fixed rule rejects them, their score, and whether they are kept."""
         failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED_PERCENT * counts[:, 0])
         score = self.forest.score(ratios(counts)) if self.forest else np.zeros(len(counts))
+        others = shape(counts)
+        score[((others < self.limits[0]) | (others > self.limits[1])).any(axis=1)] = 1.0
         return failed, score, ~failed & (score <= self.highest)
 
 
@@ -156,16 +171,17 @@ def fit(counts: DataFrame, labels: DataFrame) -> QualityModel:
     """Grow the forest and calibrate its threshold on documents with a quality label (1 good, 0 junk).
 
     The forest is grown from all labelled documents, or from about FIT_ROWS of
-    them chosen by a hash of their id. The threshold comes from the scores of all
-    labelled documents. Without labels of both kinds the forest rejects nothing.
+    them chosen by a hash of their id; the limits of the other ratios come from the
+    good ones among these. The threshold comes from the scores of all labelled
+    documents. Without labels of both kinds only the fixed rules reject.
     """
     quality = labels.where("quality in (0, 1)").select("doc_id", "quality")
     labelled = counts.where(_base_passed()).join(quality, "doc_id")
     one_in = max(1, -(-labelled.count() // FIT_ROWS))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select(*COUNTS).toPandas().sort_values(COUNTS)
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select(*COUNTS, "quality").toPandas().sort_values(COUNTS)
     if not len(sample):
         return QualityModel(None, 1.0)
-    model = QualityModel(IsolationForest(ratios(sample.to_numpy())), 1.0)
+    model = QualityModel(IsolationForest(ratios(sample[COUNTS].to_numpy())), 1.0)
     step = F.floor(F.col("score") * SCORE_STEPS).cast("int").alias("step")
     found = verdicts(labelled, model, "quality").groupBy(step, "quality").count().collect()
     by_step = np.zeros((2, SCORE_STEPS + 2))
@@ -175,6 +191,11 @@ def fit(counts: DataFrame, labels: DataFrame) -> QualityModel:
     if totals.all():
         above = 1 - np.cumsum(by_step, axis=1) / totals[:, None]
         model.highest = int(np.argmax(above[0] - GOOD_LOSS_WEIGHT * above[1])) / SCORE_STEPS
+        good = sample.loc[sample["quality"] == 1, COUNTS].to_numpy()
+        if len(good):
+            low, high = np.percentile(shape(good), USUAL, axis=0)
+            margin = np.maximum(high - low, LEAST_RANGE)
+            model.limits = low - margin, high + margin
     return model
 
 
@@ -193,8 +214,9 @@ def verdicts(counts: DataFrame, model: QualityModel, *more: str) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per document with its counts, base_failed, the forest's score and kept.
+    """One row per document with its counts, base_failed, score and kept.
 
+    The score is the forest's, or 1 if another ratio is beyond its limits.
     A null or empty text has no words and fails the fixed rules. Repeated rows
     are judged each for itself, and alike, as only the text counts. An empty
     table gives no rows.

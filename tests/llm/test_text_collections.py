@@ -78,6 +78,24 @@ def test_isolation_forest_catches_junk_and_keeps_prose(spark):
     assert kept == {n for n in range(400) if n % 8}
 
 
+def test_junk_with_plain_punctuation_is_rejected(spark):
+    """Numbers, words without spaces between them and short repeated lines, all without odd symbols; made up for the test."""
+    rng = random.Random(4)
+    stock = ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 9))) for _ in range(3000)]
+
+    def sentences(word):
+        return "\n".join(" ".join(word() for _ in range(12)) + "." for _ in range(15))
+
+    texts = [sentences(lambda: rng.choice(stock)) if n % 8 else " ".join(f"W{k}!!$$" for k in range(n, n + 120)) for n in range(400)]
+    texts.append(sentences(lambda: str(rng.randrange(10**5))))
+    texts.append(sentences(lambda: "".join(rng.choices(stock, k=8))))
+    texts.append("".join(f"{' '.join(rng.choices(stock, k=4))}.\nread more.\n" for _ in range(60)))
+    labels = spark.createDataFrame([(n, int(n % 8 > 0)) for n in range(400)], "doc_id long, quality int")
+    judged = {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.judge_documents(docs(spark, texts), labels).collect()}
+    assert [judged[n] for n in (400, 401, 402)] == [(False, False)] * 3
+    assert sum(judged[n][1] for n in range(400) if n % 8) > 340
+
+
 def test_languages_and_mixtures():
     words = {"aa": "ka lo mi ta ru".split(), "bb": "stren glo ffip wund schra".split(), "cc": "qui xe zo vae jix".split()}
     rng = random.Random(3)
