@@ -68,6 +68,12 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: DataFrame, budge
     return nodes
 
 
+def _place(levels: dict[str, str], seed: int) -> Column:
+    """Place of a row in its leaf's random order: by its id, or by its text and leaf if it has none."""
+    by_text = F.xxhash64(F.lit(seed), "text", *(F.expr(c) for c in levels.values()))
+    return F.when(F.col("doc_id").isNull(), by_text).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+
+
 def mix(docs: DataFrame, levels: dict[str, str], weights: DataFrame, share: float = 1.0, epochs: int = MOST_EPOCHS, seed: int = SEED) -> DataFrame:
     """One row per document with its leaf, its tokens and ``copies``, the number of epochs that take it.
 
@@ -75,12 +81,17 @@ def mix(docs: DataFrame, levels: dict[str, str], weights: DataFrame, share: floa
     in which its budget runs out, which is still taken. Null levels are values
     like any other. A text without words has no tokens and is never taken. Rows
     that are equal in id and tokens come together in the random order and are
-    taken or left together. An empty table gives no rows.
+    taken or left together, as do rows without an id that are equal in text and
+    leaf. An empty table gives no rows.
     """
+    return _with_copies(docs, levels, weights, share, epochs, seed).drop("place")
+
+
+def _with_copies(docs: DataFrame, levels: dict[str, str], weights: DataFrame, share: float, epochs: int, seed: int) -> DataFrame:
+    """The result of mix() with each row's place."""
     ensure_checkpoint_dir(docs.sparkSession)
     names = list(levels)
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.select("doc_id", *(F.expr(c).alias(n) for n, c in levels.items()), word_count(F.col("text")).alias("tokens"), order.alias("place"))
+    rows = docs.select("doc_id", *(F.expr(c).alias(n) for n, c in levels.items()), word_count(F.col("text")).alias("tokens"), _place(levels, seed).alias("place"))
     rows = rows.withColumn("bucket", F.pmod(F.shiftright("place", 40), F.lit(BUCKETS))).checkpoint()
     buckets = rows.groupBy(*names, "bucket").agg(F.sum("tokens").alias("tokens"))
     leaves = buckets.groupBy(*names).agg(F.sum("tokens").alias("one_epoch"), (F.sum("tokens") * epochs).alias("tokens")).where("tokens > 0")
@@ -105,14 +116,15 @@ def mix(docs: DataFrame, levels: dict[str, str], weights: DataFrame, share: floa
     limits = limits.select(*(f"b.leaf_{n}" for n in names), F.floor(F.col("budget") / F.col("one_epoch")).alias("whole"), "cut_bucket", "cut_place")
     taken = F.struct("bucket", "place") <= F.struct("cut_bucket", "cut_place")
     copies = F.when(F.col("tokens") > 0, F.col("whole") + F.coalesce(F.when(F.col("cut_bucket").isNotNull(), taken), F.lit(False)).cast("int"))
-    return rows.join(limits, in_leaf(rows, limits), "left").select("doc_id", *names, "tokens", F.coalesce(copies, F.lit(0)).cast("int").alias("copies"))
+    return rows.join(limits, in_leaf(rows, limits), "left").select("doc_id", *names, "tokens", F.coalesce(copies, F.lit(0)).cast("int").alias("copies"), "place")
 
 
 def take_mixture(docs: DataFrame, levels: dict[str, str], weights: DataFrame, share: float = 1.0, epochs: int = MOST_EPOCHS) -> DataFrame:
     """The documents of the mixture with all their columns, each as often as its leaf's stream takes it."""
-    plan = mix(docs, levels, weights, share, epochs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("times"))
-    plan = plan.select(F.col("doc_id").alias("taken_id"), "times")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id").join(plan, F.col("doc_id") == F.col("taken_id"))
+    plan = _with_copies(docs, levels, weights, share, epochs, SEED).where("copies > 0")
+    plan = plan.groupBy(F.col("doc_id").alias("taken_id"), F.col("place").alias("taken_place")).agg(F.max("copies").alias("times"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", _place(levels, SEED).alias("place"))
+    rows = rows.join(plan, F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.col("place") == F.col("taken_place")))
     return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
