@@ -23,12 +23,12 @@ from isobar.sources.tables import load
 BUCKETS = 1 << 14  # hashed three-byte sequences
 SMOOTHING = 0.5
 STEPS = 6
-MOST_LANGUAGES = 3  # languages in one document, at most
 PENALTY = 0.01  # log-likelihood per sequence that another language must add
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
 _PIECE = 1 << 20
+_MIXTURE = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
 
 def sequence_counts(text: str) -> np.ndarray:
@@ -64,21 +64,25 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, int]:
         """The main language, its estimated share of the text, and how many languages the text mixes."""
+        mixture = self.mixture(text)
+        return (*mixture[0], len(mixture)) if mixture else (UNKNOWN, 0.0, 0)
+
+    def mixture(self, text: str | None) -> list[tuple[str, float]]:
+        """The languages that the text mixes with their estimated shares, the largest first."""
         if not self.languages or text is None or not _LETTER.search(text):
-            return UNKNOWN, 0.0, 0
+            return []
         counts = sequence_counts(text)
         seen = np.flatnonzero(counts)
         n, given = counts[seen].astype(np.float64), self.likelihoods[seen]
         shares, _ = _maximise(n, given)
         order = np.argsort(-shares, kind="stable")
         best, chosen = -np.inf, (order[:1], np.ones(1))
-        for size in range(1, min(MOST_LANGUAGES, len(order)) + 1):
+        for size in range(1, len(order) + 1):
             part, fit = _maximise(n, given[:, order[:size]])
-            if fit - PENALTY * n.sum() * size <= best:
-                break
-            best, chosen = fit - PENALTY * n.sum() * size, (order[:size], part)
-        main = int(np.argmax(chosen[1]))
-        return self.languages[chosen[0][main]], float(min(1.0, chosen[1][main])), len(chosen[0])
+            if fit - PENALTY * n.sum() * size > best:
+                best, chosen = fit - PENALTY * n.sum() * size, (order[:size], part)
+        by_share = np.argsort(-chosen[1], kind="stable")
+        return [(self.languages[chosen[0][i]], float(min(1.0, chosen[1][i]))) for i in by_share]
 
 
 def _maximise(n: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, float]:
@@ -103,22 +107,24 @@ def fit(docs: DataFrame) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel, *more: str) -> DataFrame:
-    """doc_id, lang_pred, score (the share of the main language) and n_languages for each row.
+    """doc_id, lang_pred, score (the share of the main language), n_languages and languages for each row.
 
+    ``languages`` lists every language of the text with its share, the largest first.
     A text that is null or has no letter gets ``und`` and score 0, as does every
     text if the model knows no language. ``more`` names columns carried along.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(t) for t in batch.column("text").to_pylist()]
-            langs, scores, sizes = zip(*found) if found else ((), (), ())
+            found = [model.mixture(t) for t in batch.column("text").to_pylist()]
+            langs, scores = ([m[0][i] if m else none for m in found] for i, none in enumerate((UNKNOWN, 0.0)))
+            mixtures = pa.array([[{"lang": lang, "share": share} for lang, share in m] for m in found], _MIXTURE)
             rest = batch.drop_columns(["text"])
-            columns = [*rest.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(sizes, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*rest.schema.names, "lang_pred", "score", "n_languages"])
+            columns = [*rest.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(map(len, found), pa.int32()), mixtures]
+            yield pa.RecordBatch.from_arrays(columns, names=[*rest.schema.names, "lang_pred", "score", "n_languages", "languages"])
 
     given = docs.select("doc_id", *more, "text")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in given.schema if f.name != "text")
-    return given.mapInArrow(predict, schema + ", lang_pred string, score double, n_languages int")
+    return given.mapInArrow(predict, schema + ", lang_pred string, score double, n_languages int, languages array<struct<lang: string, share: double>>")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,4 +136,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     docs = docs.select("doc_id", "text", "lang", held_out.alias("held_out"))
-    return identify(docs, fit(docs.where("not held_out")), "held_out").select("doc_id", "held_out", "lang_pred", "score", "n_languages")
+    return identify(docs, fit(docs.where("not held_out")), "held_out").select("doc_id", "held_out", "lang_pred", "score", "n_languages", "languages")

@@ -108,6 +108,18 @@ def test_languages_and_mixtures():
     assert model.predict("12 34 !")[0] == language_mix.UNKNOWN
 
 
+def test_a_text_may_mix_all_languages(spark):
+    letters = {"aa": "kalomitru", "bb": "stengfwd", "cc": "quixzvj", "dd": "yphboec"}
+    rng = random.Random(3)
+    text = {lang: " ".join("".join(rng.choices(s, k=5)) for _ in range(2000)) for lang, s in letters.items()}
+    rows = docs(spark, [*text.values(), " ".join(t[:600] for t in text.values())])
+    known = spark.createDataFrame(list(text.items()), "lang string, text string")
+    found = {r.doc_id: r for r in language_mix.identify(rows, language_mix.fit(known)).collect()}
+    assert found[4].n_languages == 4 and {m.lang for m in found[4].languages} == set(letters)
+    assert all(0.15 < m.share < 0.35 for m in found[4].languages)
+    assert [[m.lang for m in found[n].languages] for n in range(4)] == [[lang] for lang in letters]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng, texts = random.Random(5), ["one two", "One  two", "one"]
     for group in range(12):
