@@ -28,10 +28,10 @@ BLOCK_QUERIES = 2048  # queries that visit a block together, about
 
 
 def quantised(vectors: DataFrame) -> DataFrame:
-    """(vec_id, codes): every component x as floor(SCALE * x); without vectors that are null or hold null or non-finite values."""
+    """(vec_id, codes): every component x as floor(SCALE * x); without vectors that are null or empty or hold null or non-finite values."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     codes = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
-    return vectors.where(F.col("vec_id").isNotNull() & finite).select(F.col("vec_id").cast("long").alias("vec_id"), codes.alias("codes"))
+    return vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select(F.col("vec_id").cast("long").alias("vec_id"), codes.alias("codes"))
 
 
 def bit_slices(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +118,7 @@ def top_scores(vectors: DataFrame, is_query, k: int = TOP) -> DataFrame:
     """(query_id, rank, vec_id, score): the k rows with the highest integer inner product for each query.
 
     ``is_query`` is a condition on vec_id. Ties go to smaller ids. Vectors that
-    are null, or hold null or non-finite components, take no part, nor does a
+    are null or empty, or hold null or non-finite components, take no part, nor does a
     row without an id. Vectors are compared with those of the same length only.
     Rows equal in id and vector count once; a row with the query's id is never
     its result. Fewer than k other rows give as many results. Scores must fit

@@ -220,11 +220,19 @@ def test_mixture_takes_each_leaf_up_to_its_budget(spark):
     assert {r.source: r.n for r in got.collect()} == {"big": 2000, "small": 1000}
 
 
+def test_mixture_keeps_documents_without_an_id(spark):
+    rows = docs(spark, [prose(n, 10) for n in range(40)]).withColumn("doc_id", F.when(F.col("doc_id") >= 20, F.col("doc_id")))
+    rows = rows.withColumn("source", F.when(F.col("doc_id").isNull(), "no ids").otherwise("ids"))
+    weights = spark.createDataFrame([("source", "ids", 1.0)], "level string, value string, weight double")
+    took = {s: source_mixing.take_mixture(rows, {"source": "source"}, weights, s).groupBy("source").count().collect() for s in (0.5, 1.0)}
+    assert {s: {r.source: r["count"] for r in found} for s, found in took.items()} == {s: {"ids": 40 * s / 2, "no ids": 40 * s / 2} for s in took}
+
+
 def test_top_scores_match_matrix_products(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(size=(300, 6)), 1).astype(np.float32)
     vectors[40:60] = vectors[40]
-    rows = [(n, [float(x) for x in v]) for n, v in enumerate(vectors)] + [(900, None), (950, [1.0, float("nan")] * 3), (1000, [None] * 6)]
+    rows = [(n, [float(x) for x in v]) for n, v in enumerate(vectors)] + [(900, None), (950, [1.0, float("nan")] * 3), (1000, [None] * 6), (1050, [])]
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_scores.top_scores(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).collect()}
     codes = np.floor(vectors.astype(np.float64) * 256).astype(np.int64)
     want = {}
@@ -232,14 +240,6 @@ def test_top_scores_match_matrix_products(spark):
         scores = codes @ codes[q]
         best = [n for n in np.lexsort((np.arange(300), -scores)) if n != q][:5]
         want |= {(q, rank): (n, scores[n]) for rank, n in enumerate(best, 1)}
-def test_mixture_keeps_documents_without_an_id(spark):
-    rows = docs(spark, [prose(n, 10) for n in range(40)]).withColumn("doc_id", F.when(F.col("doc_id") >= 20, F.col("doc_id")))
-    rows = rows.withColumn("source", F.when(F.col("doc_id").isNull(), "no ids").otherwise("ids"))
-    weights = spark.createDataFrame([("source", "ids", 1.0)], "level string, value string, weight double")
-    took = {s: source_mixing.take_mixture(rows, {"source": "source"}, weights, s).groupBy("source").count().collect() for s in (0.5, 1.0)}
-    assert {s: {r.source: r["count"] for r in found} for s, found in took.items()} == {s: {"ids": 40 * s / 2, "no ids": 40 * s / 2} for s in took}
-
-
     assert got == want
 
 
