@@ -6,7 +6,9 @@ each of BANDS hash functions, holding the smallest value in the window. A
 template is indexed by the bands of all its windows, so an unchanged window of
 it is found with certainty, and one whose shingles agree by half with a chance
 of 15 in 16. The share of the template's shingles in the text then decides.
-Notices too short for windows are indexed by single shingles.
+Notices too short for windows are indexed by single shingles. Many notices differ
+in a version or one word only, so of the templates that match the same stretch of
+a text, the one with the largest share counts.
 """
 
 from __future__ import annotations
@@ -31,10 +33,46 @@ TEMPLATES = [
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
+    ("MIT", "Licensed under the MIT License."),
+    ("Apache-1.1", "This product includes software developed by the Apache Software Foundation (http://www.apache.org/)."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("LGPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GFDL-1.2", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version 1.2"),
+    ("GFDL-1.3", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version 1.3"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("BSD-2-Clause", "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\""),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
 ]
+_CC_TERMS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for _code, _name in _CC_TERMS.items():
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        _notices = [f"Licensed under CC {_code} {_version}.", f"under a Creative Commons {_name} {_version}", f"creativecommons.org/licenses/{_code.lower()}/{_version}"]
+        TEMPLATES += [t for t in ((f"CC-{_code}-{_version}", n) for n in _notices) if t not in TEMPLATES]
 
 
 def _settled(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -74,9 +112,22 @@ def _index(spark: SparkSession, templates: list[tuple[str, str]], width: int) ->
     return rows.select("template", "license", F.array_distinct("shingles").alias("parts"), F.explode(F.array_distinct(keys)).alias("key"))
 
 
+def _best_of_each_stretch(matches: DataFrame) -> DataFrame:
+    """Matches of a text that overlap no better one; the best has the largest share, then the fewest foreign words, then the most shingles."""
+    match = F.struct((-F.col("share")).alias("missing"), "foreign", (-F.col("n")).alias("shorter"), "template", "first", "end", "license", "share")
+    found = matches.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(match)).alias("found"))
+
+    def add(taken: Column, m: Column) -> Column:
+        overlaps = F.exists(taken, lambda t: (t["first"] < m["end"]) & (m["first"] < t["end"]))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(m)))
+
+    return found.select("doc_id", F.inline(F.aggregate("found", F.slice("found", 1, 0), add)))
+
+
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
     """(doc_id, license, template, share) for each template of which a text has at least LEAST_SHARE of the shingles.
 
+    Where several templates match overlapping stretches, the best match counts.
     ``template`` is the number in the list. The shingles must lie within a
     stretch one and a half times as long as the template. Templates of fewer
     than five words must occur whole. Null and empty texts have no matches, and
@@ -93,19 +144,26 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFram
     for width in sorted(r.width for r in sizes.where("width > 0").distinct().collect()):
         index = _index(spark, templates, width)
         wanted = F.array(*(F.lit(r.key) for r in index.select("key").distinct().collect()))
-        texts = _with_shingles(docs.select("doc_id", "text"), width)
+        texts = _with_shingles(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), width)
         keys = F.concat("shingles", _bands(STEP)) if width == SHINGLE else F.col("shingles")
-        hits = texts.select("doc_id", "shingles", F.explode(F.array_intersect(keys, wanted)).alias("key"))
+        hits = texts.select("doc_id", "text_hash", "shingles", F.explode(F.array_intersect(keys, wanted)).alias("key"))
         pairs = hits.join(F.broadcast(index), "key")
         n = F.size("parts")
         starts = F.filter(F.transform("shingles", lambda h, i: F.when(F.array_contains("parts", h), i + 1)), lambda i: i.isNotNull())
         reach = F.ceil(n * 1.5).cast("int")
-        share = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("shingles", i, reach), "parts")) / n))
-        matches = pairs.select("doc_id", "license", "template", "key", share.alias("share")).where(F.col("share") >= LEAST_SHARE)
+
+        def match(i: Column) -> Column:
+            stretch = F.slice("shingles", i, reach)
+            common = F.array_intersect(stretch, "parts")
+            length = F.coalesce(F.array_max(F.transform(common, lambda h: F.array_position(stretch, h))), F.lit(0))
+            return F.struct((F.size(common) / n).alias("share"), (length - n).alias("foreign"), i.alias("first"), (i + length + (width - 1)).alias("end"))
+
+        matches = pairs.select("doc_id", "text_hash", "license", "template", n.alias("n"), F.inline(F.transform(starts, match)))
+        matches = matches.where(F.col("share") >= LEAST_SHARE)
         found = matches if found is None else found.unionByName(matches)
     if found is None:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0).alias("template"), F.lit(0.0).alias("share")).limit(0)
-    return found.groupBy("doc_id", "license", "template").agg(F.max("share").alias("share"))
+    return _best_of_each_stretch(found).groupBy("doc_id", "license", "template").agg(F.max("share").alias("share"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -268,6 +268,18 @@ def test_licences_are_found_inside_other_text(spark):
     assert got == {(n, n) for n in range(len(license_scan.TEMPLATES))} | {(len(license_scan.TEMPLATES), 1)}
 
 
+def test_licences_that_differ_in_a_word_are_told_apart(spark):
+    free = "you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    notices = {
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.", "AGPL-3.0": free.format("Affero General Public", 3),
+        "LGPL-3.0": free.format("Lesser General Public", 3), "GPL-3.0": license_scan.TEMPLATES[5][1], "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    }
+    texts = [f"{prose(n, 40)} {t} {prose(n + 50, 40)}" for n, t in enumerate(notices.values())] + [" ".join(notices.values())]
+    found = license_scan.find_licenses(docs(spark, texts), license_scan.TEMPLATES).collect()
+    want = {(n, name) for n, name in enumerate(notices)} | {(len(notices), name) for name in notices}
+    assert {(r.doc_id, r.license) for r in found} == want
+
+
 def test_kept_text_checksum_is_of_the_joined_lines(spark, tmp_path):
     docs(spark, ["a\n\nb", None]).write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r.kept_sha256 for r in line_dedup.document_line_dedup(spark, str(tmp_path)).collect()}
