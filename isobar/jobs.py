@@ -17,10 +17,10 @@ from isobar.functions.numeric import bucketize
 from isobar.functions import temporal
 from isobar.functions.text import strip_code_suffix as strip_suffix_expr
 from isobar.functions.text import title_case as title_case_expr
-from isobar.operators import audits, enrich, extremes, geocode, imputation, summaries, validation
+from isobar.operators import audits, enrich, extremes, geocode, imputation, neighbours, publications, series, summaries, validation
 from isobar.operators.ordering import sort_order, with_row_positions
 from isobar.plans import etl, incremental
-from isobar.session import output_dir
+from isobar.session import ensure_checkpoint_dir, output_dir
 from isobar.sources import csv_out, feed_files, parquet_io, tables
 
 READING_AND_LINEAGE = S.LINEAGE + S.READING_COLUMNS
@@ -326,6 +326,38 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return summaries.approx_temperature_quantiles(distinct_readings(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- station histories
+
+
+def land_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reading delivered last for each land station and time, without looked-up labels."""
+    return series.land_readings(enrich.current_readings(valid_observations(spark, tables_dir, extra=[S.LANDED_AT])))
+
+
+def frost_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.frost_spells(land_readings(spark, tables_dir))
+
+
+def hourly_station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature and pressure of each land station for every hour, with gaps filled and marked."""
+    return series.hourly_series(land_readings(spark, tables_dir), {"ScreenTemperature": "temperature", "Pressure": "pressure"})
+
+
+def neighbour_temperature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each land temperature beside the median of the five nearest stations, to expose faulty sensors."""
+    return neighbours.compare_with_neighbours(land_readings(spark, tables_dir))
+
+
+def sensor_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each station's thermometer most clearly jumped against its neighbours."""
+    return neighbours.sensor_shifts(neighbour_temperature_check(spark, tables_dir))
+
+
+def restated_daily_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published daily means that later deliveries changed."""
+    return publications.restated_daily_averages(valid_observations(spark, tables_dir, extra=[S.LANDED_AT]))
+
+
 # ---------------------------------------------------------------- audits
 
 
@@ -468,13 +500,18 @@ def reverse_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct site position with the address of its nearest place, written as one headed CSV file."""
-    table = reverse_geocode(spark, tables_dir).select("ForecastSiteCode", "Latitude", "Longitude", *geocode.PLACE_COLUMNS)
+    ensure_checkpoint_dir(spark)
+    table = reverse_geocode(spark, tables_dir).select("ForecastSiteCode", "Latitude", "Longitude", *geocode.PLACE_COLUMNS).checkpoint()
     csv_out.write_single_csv(table, output_dir(spark, "site_addresses", tables_dir) + "/site_addresses.csv")
     return table
 
 
 def region_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geocode.region_audit(enriched_observations(spark, tables_dir), reverse_geocode(spark, tables_dir))
+    # The enriched rows have every valid position, so the readings are cleaned once.
+    ensure_checkpoint_dir(spark)
+    enriched = enriched_observations(spark, tables_dir).select("ForecastSiteCode", "Latitude", "Longitude", "Region", "Country").distinct().checkpoint()
+    positions = enriched.select("ForecastSiteCode", "Latitude", "Longitude").distinct()
+    return geocode.region_audit(enriched, geocode.reverse_geocode(positions, tables.gazetteer(spark, tables_dir)))
 
 
 def nearby_site_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -241,3 +242,18 @@ def test_current_readings_are_those_delivered_last(spark):
         versions += r.versions
     assert got == {k: v for k, (_, v) in last.items()}
     assert versions == jobs.enrich_observations(spark, dataset("sf0.001")).count()
+
+
+def test_union_keeps_every_row_of_both_origins(spark):
+    path = dataset("sf0.001")
+    got = Counter(tuple(r) for r in jobs.union_months(spark, path).collect())
+    scanned = jobs.csv_scan(spark, path).select(F.lit("feed_files"), "file_name", "line_no", *S.READING_COLUMNS)
+    cleaned = jobs.sentinel_to_null(spark, path).select(F.lit("observations"), "source_file", "line_no", *S.READING_COLUMNS)
+    assert got == Counter(tuple(r) for r in scanned.collect()) + Counter(tuple(r) for r in cleaned.collect())
+
+
+def test_a_stream_table_has_only_the_declared_columns(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert FS.read_table(spark, path, "a int, b string").columns == ["a", "b"]
+    spark.createDataFrame([(1, "x", 7)], "a int, b string, batch_id int").write.partitionBy("batch_id").parquet(path)
+    assert [tuple(r) for r in FS.read_table(spark, path, "a int, b string").collect()] == [(1, "x")]
