@@ -7,10 +7,11 @@ retained values meet in an inverted list. The sketch of the union estimates how
 similar a pair is, and the full shingle sets decide. Groups are the connected
 components of the confirmed links.
 
-In a list, every member is first compared with its most central members: those
-whose retained values occur in the most documents, so an original that was
-copied with changes many times comes early. That joins most of a long list
-without comparing all its pairs. Where a long list still holds several groups,
+In a short list, all members are compared. In long ones, every document is first
+compared with a few central members: of those whose retained values occur in the
+most documents, so that an original that was copied with changes many times
+comes early, the ones that it meets in the most lists. That joins most of a long
+list without comparing all its pairs. Where a long list still holds several groups,
 its members are compared across groups by their rarest shingles: of two sets
 that overlap by SIMILARITY percent, the rarest quarters always share a shingle,
 while a passage that many documents quote is not among them.
@@ -34,7 +35,7 @@ from isobar.sources.tables import load
 SIMILARITY = 75  # least intersection in percent of the union
 SKETCH = 20  # retained values; a pair at SIMILARITY shares no list with a chance of about 5 in a million
 LEAST_ESTIMATE = 0.35  # estimates this far below SIMILARITY occur with a chance of about 3 in 100,000
-LEADERS = 6
+LEADERS = 6  # central members that a document is compared with, over all its long lists
 BATCH_VALUES = 1 << 18  # shingles sent to Spark at a time, or those of one document
 
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, sketch array<long>"
@@ -96,12 +97,17 @@ def _pair(left: str, right: str) -> list[Column]:
 
 
 def _pairs_with_central(lists: DataFrame) -> DataFrame:
-    """Every list member with each of the list's LEADERS most central members."""
-    central = lists.groupBy("doc_id").agg(F.sum(F.log2("n")).alias("weight"))
-    lists = lists.join(central, "doc_id")
+    """All pairs of short lists, and every member of long ones with the LEADERS central members that it meets in most of them."""
+    long_lists, short = lists.where(F.col("n") > LEADERS + 1), lists.where(F.col("n") <= LEADERS + 1).select("key", "doc_id")
+    central = long_lists.groupBy("doc_id").agg(F.sum(F.log2("n")).alias("weight"))
+    long_lists = long_lists.join(central, "doc_id").select("key", "doc_id", "weight")
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "doc_id"))
-    leaders = lists.withColumn("rank", rank).where(F.col("rank") <= LEADERS).select("key", F.col("doc_id").alias("leader"))
-    return lists.join(leaders, "key").where("doc_id != leader").select(*_pair("doc_id", "leader")).distinct()
+    leaders = long_lists.withColumn("rank", rank).where(F.col("rank") <= LEADERS).select("key", F.col("doc_id").alias("leader"))
+    met = long_lists.join(leaders, "key").where("doc_id != leader").select("doc_id", "leader").repartition("doc_id")
+    closest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "leader"))
+    closest = met.groupBy("doc_id", "leader").count().withColumn("rank", closest).where(F.col("rank") <= LEADERS)
+    others = short.withColumnRenamed("doc_id", "leader")
+    return closest.select("doc_id", "leader").union(short.join(others, "key").where("doc_id < leader").select("doc_id", "leader")).select(*_pair("doc_id", "leader")).distinct()
 
 
 def _outside_main_group(lists: DataFrame) -> DataFrame:
@@ -160,8 +166,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     least SIMILARITY percent of the union; component_id is the smallest doc_id
     that links lead to, and kept is true for that document. Texts of fewer words
     have one shingle. A document without words, or without an id, is linked with
-    nothing and kept. Rows that repeat a doc_id must be alike and get the same
-    result each. An empty table gives no rows.
+    nothing and kept. Rows that repeat a doc_id count as one document, with a link
+    wherever one of their texts has one. An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -178,7 +184,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for side in "ab":
         across = across.join(groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"component_{side}")), side)
     groups = _joined(groups, across.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
-    groups = classes.join(groups, "doc_id").select("set_key", F.col("component").alias("found"))
+    groups = groups.select("doc_id", F.col("component").alias("found")).distinct()
+    groups = classes.join(groups, "doc_id").select("set_key", "found")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id")).alias("component_id")
     return sketches.join(groups, "set_key", "left").select(
         "doc_id", "n_shingles", component, F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
@@ -186,9 +193,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with one of each near-duplicate group, with all their columns."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents with one of each near-duplicate group, with all their columns; of rows that repeat a doc_id one stays."""
+    judged = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    judged = judged.where("not kept or n > 1").checkpoint()
+    rest = docs.join(judged, "doc_id", "left_anti").select(*docs.columns)
+    repeated = judged.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return rest
+    return rest.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
