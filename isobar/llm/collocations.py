@@ -2,11 +2,12 @@
 
 A phrase of two to four words scores high if its words occur together more often
 than apart. The phrase counts come from a suffix tree that is cut off at four
-words. It is never built whole: suffixes are dealt out by their first word, or
-by their first three where one word begins a large share of them, and every
-group of such prefixes has subtrees of its own. Sorted, a group's suffixes are
-the leaves of its subtrees from left to right; the count of an inner node, a
-shorter phrase, is the sum of the leaves below it.
+words and never built whole. Words are counted first, and pairs by their hashes, which
+tells the branches that can be frequent; suffixes end where one can't. They are
+dealt out by their first two words, or by three where one pair begins a large share
+of all suffixes, so that each group of such prefixes builds its subtrees alone.
+Sorted, a group's suffixes are the leaves of its subtrees from left to right;
+the count of an inner node, a shorter phrase, is the sum of the leaves below it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isobar.llm.words import LOWER_ASCII
+from isobar.llm.words import LOWER_ASCII, mix
 from isobar.session import ensure_checkpoint_dir
 from isobar.sources.tables import load
 
@@ -31,11 +32,13 @@ PART_OF_LONGER = 80  # percent of a phrase's occurrences inside one longer phras
 REPORTED = 2000  # phrases per language
 NO_LANGUAGE = "und"
 
-SHARE = 10_000  # a word with over one SHAREth of all words has its suffixes dealt out by three words
-FILTER_BITS = 1 << 26
+SHARE = 10_000  # a pair that is over one SHAREth of all words has its suffixes dealt out by three words
+FILTER_BITS = 1 << 26  # however many words and pairs are frequent; a full filter only spares less work
 WORDS_AT_A_TIME = 1 << 14
 WORDS_NUMBERED = 1 << 16  # four word numbers fit in 64 bits
 SUFFIXES_HELD = 1 << 22
+PAIR_CODES = 1 << 31  # pairs that share a code are frequent together; the tree then tells them apart
+GROUPS = 1 << 16  # of prefixes
 
 BREAK = b"\xff"  # in no UTF-8 text
 _BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
@@ -54,7 +57,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(lang, word, n) for lang, words in counts.items() for word, n in words.items() if word != BREAK]
         counts.clear()
         columns = list(zip(*rows)) or [(), (), ()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int64()))], names=["lang", "word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int64()))], names=["lang", "phrase", "n"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -66,28 +69,46 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield part()
 
 
-def _filter_key(lang: str, word: bytes) -> int:
-    return xxhash.xxh64_intdigest(lang.encode() + b" " + word, 42)
+def _word_hash(lang: str, word: bytes) -> int:
+    return xxhash.xxh64_intdigest(lang.encode() + b" " + word)
+
+
+def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * np.uint64(31) + second) & np.uint64(PAIR_CODES - 1)
+
+
+def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = [_word_hash(lang, word) for lang, word in zip(*(c.to_pylist() for c in batch.columns))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.array(hashes, dtype=np.uint64).view(np.int64))], names=["hash"])
 
 
-def _frequent_filter(words: DataFrame) -> np.ndarray:
-    """A bit for the hash of each word with LEAST_COUNT occurrences; FILTER_BITS long however many there are."""
-    bit = F.xxhash64(F.concat("lang", F.lit(" "), F.col("word").cast("string"))).bitwiseAND(F.lit(FILTER_BITS - 1))
-    bits = words.where(F.col("n") >= LEAST_COUNT).select(bit.alias("bit"))
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """A bit for each hash, packed in FILTER_BITS / 8 bytes."""
+    bits = hashes.select(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit"))
     slots = bits.groupBy(F.expr("bit div 64").alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
     out = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     out[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little")[:FILTER_BITS].view(bool) if len(slots) else np.zeros(FILTER_BITS, dtype=bool)
+    return out.view(np.uint8)
+
+
+def _passes(hashes, bits: np.ndarray):
+    at = hashes & np.uint64(FILTER_BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
 class _Suffixes(dict):
-    """Numbers the frequent words of one language and counts their suffixes of up to MOST_WORDS words.
+    """Numbers the frequent words of one language and counts the suffixes that begin with two of them or more.
 
     Number 0 stands for breaks and for rare words: no phrase with one is frequent.
+    Without a filter of ``pairs`` only pairs are counted, by their codes; with
+    it, suffixes of up to MOST_WORDS words that end before a rare pair.
     """
 
-    def __init__(self, lang: str, frequent: np.ndarray, split: set[bytes]):
-        self.lang, self.frequent, self.split = lang, frequent, split
+    def __init__(self, lang: str, words: np.ndarray, pairs: np.ndarray | None, common: np.ndarray | None):
+        self.lang, self.frequent, self.pairs, self.common = lang, words, pairs, common
+        self.most = 2 if pairs is None else MOST_WORDS
+        self.hashes = np.zeros(WORDS_NUMBERED, dtype=np.uint64)
         self.start()
 
     def start(self) -> None:
@@ -96,54 +117,78 @@ class _Suffixes(dict):
         self[BREAK] = 0
 
     def __missing__(self, word: bytes) -> int:
-        known = self.frequent[_filter_key(self.lang, word) & (FILTER_BITS - 1)]
-        if known:
+        number, code = 0, np.uint64(_word_hash(self.lang, word))
+        if _passes(code, self.frequent):
+            number = len(self.names)
             self.names.append(word)
-        self[word] = number = len(self.names) - 1 if known else 0
+            self.hashes[number] = code
+        self[word] = number
         return number
 
     def add(self, words: list[bytes]) -> Iterator[pa.RecordBatch]:
         """Count the suffixes that begin at each word; now and then give what has been counted."""
         for at in range(0, len(words), WORDS_AT_A_TIME):
-            if len(self.names) + WORDS_AT_A_TIME + MOST_WORDS > WORDS_NUMBERED or self.held > SUFFIXES_HELD or len(self) > SUFFIXES_HELD // 4:
+            if len(self.names) + WORDS_AT_A_TIME + self.most > WORDS_NUMBERED or self.held > SUFFIXES_HELD or len(self) > SUFFIXES_HELD // 4:
                 yield self.part()
-            here = words[at : at + WORDS_AT_A_TIME + MOST_WORDS - 1]
+            here = words[at : at + WORDS_AT_A_TIME + self.most - 1]
             n = min(len(here), WORDS_AT_A_TIME)
-            numbers = np.zeros(n + MOST_WORDS - 1, dtype=np.uint64)
+            numbers = np.zeros(n + self.most, dtype=np.uint64)
             numbers[: len(here)] = list(map(self.__getitem__, here))
-            path, open_ = numbers[:n].copy(), numbers[:n] > 0
-            for i in range(1, MOST_WORDS):
-                following = numbers[i : i + n]
-                open_ = open_ & (following > 0)
-                path = (path << np.uint64(16)) | np.where(open_, following, np.uint64(0))
-            # A suffix of one word has no phrase to count.
-            self.suffixes.append(path[(path >> np.uint64(32)) & np.uint64(0xFFFF) > 0])
+            joined = (numbers[:-1] > 0) & (numbers[1:] > 0)
+            if self.pairs is not None:
+                hashes = self.hashes[numbers]
+                joined &= _passes(_pair_codes(hashes[:-1], hashes[1:]), self.pairs)
+            paths, goes_on = numbers[:n].copy(), np.ones(n, dtype=bool)
+            for i in range(1, self.most):
+                goes_on &= joined[i - 1 : i - 1 + n]
+                paths |= np.where(goes_on, numbers[i : i + n], np.uint64(0)) << np.uint64(16 * i)
+            self.suffixes.append(paths[paths >> np.uint64(16) > 0])
             self.held += len(self.suffixes[-1])
 
     def part(self) -> pa.RecordBatch:
-        """The suffixes so far with their counts, and the hash that deals out their prefix."""
+        """The suffixes so far with their counts, and the group of prefixes that each belongs to; or the pair codes."""
         paths, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.suffixes]), return_counts=True)
-        numbers = [(paths >> np.uint64(16 * i)) & np.uint64(0xFFFF) for i in reversed(range(MOST_WORDS))]
+        numbers = [((paths >> np.uint64(16 * i)) & np.uint64(0xFFFF)).astype(np.int64) for i in range(self.most)]
         names = pa.array(self.names, pa.binary())
-        words = [names.take(pa.array(n.astype(np.int32))) for n in numbers]
-        suffixes = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.binary()), null_handling="skip")
-        hashes = np.array([0] + [_filter_key(self.lang, w) & 0x7FFFFFFF for w in self.names[1:]], dtype=np.int64)
-        split = np.array([w in self.split for w in self.names])
-        first, second, third = (hashes[n.astype(np.int64)] for n in numbers[:3])
-        prefix = np.where(split[numbers[0].astype(np.int64)], first + 31 * second + 961 * third, first)
+        codes = _pair_codes(self.hashes[numbers[0]], self.hashes[numbers[1]])
+        if self.pairs is None:
+            self.start()
+            return pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(counts.astype(np.int32))], names=["code", "n"])
+        suffixes = pc.binary_join_element_wise(*(names.take(pa.array(n)) for n in numbers), pa.scalar(b" ", pa.binary()), null_handling="skip")
+        prefix = np.where(np.isin(codes, self.common), _pair_codes(codes, self.hashes[numbers[2]]), codes)
         self.start()
-        columns = [pa.array([self.lang] * len(paths), pa.string()), pa.array(prefix), suffixes, pa.array(counts.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "prefix", "suffix", "n"])
+        columns = [pa.array([self.lang] * len(paths), pa.string()), pa.array((prefix % GROUPS).astype(np.int32)), suffixes, pa.array(counts.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "group", "phrase", "n"])
+
+
+def _suffixes(texts: DataFrame, words: np.ndarray, pairs: np.ndarray | None = None, common: np.ndarray | None = None) -> DataFrame:
+    """Suffixes (lang, group, phrase, n), counted in parts; without a filter of pairs only the pairs' codes (code, n)."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages: dict[str, _Suffixes] = {}
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if lang not in languages:
+                    languages[lang] = _Suffixes(lang, words, pairs, common)
+                yield from languages[lang].add(_words(text.as_py() or b""))
+                while sum(x.held for x in languages.values()) > SUFFIXES_HELD:
+                    yield max(languages.values(), key=lambda x: x.held).part()
+        yield from (x.part() for x in languages.values())
+
+    return texts.mapInArrow(counted, "code int, n int" if pairs is None else "lang string, group int, phrase binary, n long")
 
 
 def _subtree_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every node of two words or more with the sum of its leaves, from the leaves in order."""
+    """Nodes of two words or more with the sum of their leaves, from the leaves in order.
+
+    Rare ones are left out, except pairs: those dealt out by three words have parts in several groups.
+    """
     lang, path, totals, found = None, [], [], []
 
     def close(depth: int) -> None:
         while len(path) > depth:
             total = totals.pop()
-            if len(path) > 1:
+            if len(path) == 2 or len(path) > 2 and total >= LEAST_COUNT:
                 found.append((lang, b" ".join(path), total))
             path.pop()
             if totals:
@@ -172,31 +217,20 @@ def _subtree_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def phrase_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lang, word, n) of all words, and (lang, phrase, n) of all phrases with LEAST_COUNT occurrences."""
+    """(lang, phrase, n) of all single words, and of all longer phrases with LEAST_COUNT occurrences."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    words = texts.mapInArrow(_word_counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()
-    frequent = _frequent_filter(words)
-    total = words.agg(F.sum("n")).first()[0] or 0
-    split = {bytes(r["word"]) for r in words.where(F.col("n") > total // SHARE).select("word").distinct().toLocalIterator()}  # at most SHARE words
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages: dict[str, _Suffixes] = {}
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if lang not in languages:
-                    languages[lang] = _Suffixes(lang, frequent, split)
-                yield from languages[lang].add(_words(text.as_py() or b""))
-            while sum(x.held for x in languages.values()) > SUFFIXES_HELD:
-                yield max(languages.values(), key=lambda x: x.held).part()
-        yield from (x.part() for x in languages.values())
+    frequent = F.col("n") >= LEAST_COUNT
+    words = texts.mapInArrow(_word_counts, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).checkpoint()
+    word_filter = _filter(words.where(frequent).select("lang", "phrase").mapInArrow(_word_hashes, "hash long"))
+    pairs = _suffixes(texts, word_filter).groupBy("code").agg(F.sum("n").alias("n")).where(frequent).select(F.col("code").cast("long").alias("hash"), "n").checkpoint()
 
-    leaves = texts.mapInArrow(suffixes, "lang string, prefix long, suffix binary, n long")
-    groups = leaves.repartition("lang", "prefix").sortWithinPartitions("lang", "suffix").select("lang", "suffix", "n")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    common = pairs.where(F.col("n") > total // SHARE).select("hash").toArrow()["hash"].to_numpy().astype(np.uint64)  # at most SHARE rows
+    leaves = _suffixes(texts, word_filter, _filter(pairs), common)
+    groups = leaves.repartition("lang", "group").sortWithinPartitions("lang", "phrase").select("lang", "phrase", "n")
     nodes = groups.mapInArrow(_subtree_nodes, "lang string, phrase binary, n long")
-    # Where suffixes are dealt out by three words, several groups hold a part of the two-word node.
-    counts = nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
-    return words, counts.checkpoint()
+    return words, nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(frequent).checkpoint()
 
 
 def collocations(docs: DataFrame, reported: int = REPORTED) -> DataFrame:
@@ -214,7 +248,7 @@ def collocations(docs: DataFrame, reported: int = REPORTED) -> DataFrame:
     total = words.groupBy("lang").agg(F.sum("n").alias("total"))
     phrases = counts.select("lang", F.col("phrase").cast("string").alias("phrase"), F.col("n").alias("a"))
     phrases = phrases.withColumn("length", F.size(F.split("phrase", " ", -1)))
-    single = words.where(F.col("n") >= LEAST_COUNT).select("lang", F.col("word").cast("string").alias("phrase"), F.col("n").alias("a"))
+    single = words.where(F.col("n") >= LEAST_COUNT).select("lang", F.col("phrase").cast("string").alias("phrase"), F.col("n").alias("a"))
     known = single.union(phrases.select("lang", "phrase", "a"))
 
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("k"))
