@@ -17,7 +17,7 @@ from isobar.functions.numeric import bucketize
 from isobar.functions import temporal
 from isobar.functions.text import strip_code_suffix as strip_suffix_expr
 from isobar.functions.text import title_case as title_case_expr
-from isobar.operators import audits, enrich, extremes, geocode, imputation, neighbours, publications, series, summaries, validation
+from isobar.operators import audits, enrich, extremes, geocode, imputation, neighbours, publications, series, silences, summaries, surroundings, validation
 from isobar.operators.ordering import sort_order, with_row_positions
 from isobar.plans import etl, incremental
 from isobar.session import ensure_checkpoint_dir, output_dir
@@ -358,6 +358,26 @@ def restated_daily_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publications.restated_daily_averages(valid_observations(spark, tables_dir, extra=[S.LANDED_AT]))
 
 
+def observed_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current reading with the weather that an observer nearby last reported."""
+    readings = enrich.current_readings(valid_observations(spark, tables_dir, extra=[S.LANDED_AT]))
+    observers = tables.observer_readings(spark, tables_dir, [*S.LINEAGE, S.LANDED_AT, *S.READING_COLUMNS])
+    reports = series.land_readings(enrich.current_readings(validation.valid_rows(validation.clean_readings(observers))))
+    reports = enrich.lookup_weather_type(reports.where("SignificantWeatherCode is not null"), tables.weather_codes(spark, tables_dir))
+    return surroundings.observed_weather(readings, reports)
+
+
+def rain_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rain reported close in space and time, as connected areas with their duration and extent."""
+    ensure_checkpoint_dir(spark)
+    return surroundings.rain_areas(land_readings(spark, tables_dir))
+
+
+def silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silence of a land station of twelve hours or more."""
+    return silences.silences(silences.join_spans(silences.heard_hours(valid_observations(spark, tables_dir))))
+
+
 # ---------------------------------------------------------------- audits
 
 
@@ -494,6 +514,14 @@ def geocode_call_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocode.geocode_call_summary(tables.geocode_responses(spark, tables_dir))
 
 
+def geocode_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site positions that the geocoding service still has to be asked about."""
+    positions = valid_observations(spark, tables_dir).select(
+        to_bigint("ForecastSiteCode").alias("ForecastSiteCode"), to_double("Latitude").alias("Latitude"), to_double("Longitude").alias("Longitude")
+    )
+    return geocode.geocode_backlog(positions, tables.geocode_responses(spark, tables_dir))
+
+
 def reverse_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocode.reverse_geocode(distinct_sites(spark, tables_dir), tables.gazetteer(spark, tables_dir))
 

@@ -149,6 +149,30 @@ def nearby_site_pairs(sites: DataFrame, radius_km: float = 2.0, exclude_code: in
     return pairs_within(pts, radius_km, "ForecastSiteCode", "Latitude", "Longitude")
 
 
+def _position() -> list[Column]:
+    """Station code and position to three decimals, as one float-noise-free key."""
+    return [F.col("ForecastSiteCode"), *[F.round(c, 3).alias(c) for c in ("Latitude", "Longitude")]]
+
+
+def geocode_backlog(positions: DataFrame, responses: DataFrame) -> DataFrame:
+    """Positions of readings that the geocoding service still has to be asked about.
+
+    ``positions`` has the station code and position of each valid reading. An
+    address settles a position, and so does the reply that there is no place
+    (404); failed and cut-off calls don't. Gives the number of readings and of
+    calls made so far, and the status of the last call.
+    """
+    keys = ["ForecastSiteCode", "Latitude", "Longitude"]
+    wanted = positions.select(*_position()).groupBy(*keys).agg(F.count("*").alias("readings"))
+    answered = F.from_json("response", REPLY_SCHEMA, {"mode": "PERMISSIVE"})["address"].isNotNull()
+    settles = (F.col("http_status") == 404) | ((F.col("http_status") == 200) & answered)
+    calls = responses.select(*_position(), "http_status", "requested_at", "request_id", settles.alias("settles")).groupBy(*keys).agg(
+        F.count("*").alias("calls"), F.max_by("http_status", F.struct("requested_at", "request_id")).alias("last_status"), F.max("settles").alias("settled")
+    )
+    open_ = wanted.join(calls, keys, "left").where(~F.coalesce("settled", F.lit(False)))
+    return open_.select(*keys, "readings", F.coalesce("calls", F.lit(0)).alias("calls"), F.col("last_status").cast("int").alias("last_status"))
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 # DuckDB statements; the nearest-place and pair queries are brute force over
 # every (site, place) pair, which is what the grid join must reproduce.
@@ -193,6 +217,32 @@ SELECT ForecastSiteCode, count(*) AS calls,
 FROM geocode_responses GROUP BY 1
 """
 
+
+
+def _three_decimals_sql(value: str) -> str:
+    return f"CAST(round(CAST(CAST({value} AS VARCHAR) AS DECIMAL(24, 15)), 3) AS DOUBLE)"
+
+
+def _position_sql() -> str:
+    return f"ForecastSiteCode, {_three_decimals_sql('Latitude')} AS lat, {_three_decimals_sql('Longitude')} AS lon"
+
+
+def _backlog_sql() -> str:
+    from isobar.operators.enrich import TYPED_OBSERVATIONS_SQL
+
+    return f"""
+WITH wanted AS (SELECT {_position_sql()}, count(*) AS readings FROM ({TYPED_OBSERVATIONS_SQL}) GROUP BY 1, 2, 3),
+     call AS (SELECT {_position_sql()}, http_status, requested_at, request_id,
+                     http_status = 404 OR request_id IN (SELECT request_id FROM ({_OK_REPLIES_SQL})) AS settles FROM geocode_responses),
+     asked AS (SELECT ForecastSiteCode, lat, lon, count(*) AS calls, arg_max(http_status, (requested_at, request_id)) AS last_status, bool_or(settles) AS settled
+               FROM call GROUP BY 1, 2, 3)
+SELECT ForecastSiteCode, lat AS Latitude, lon AS Longitude, readings, coalesce(calls, 0) AS calls, last_status
+FROM wanted LEFT JOIN asked USING (ForecastSiteCode, lat, lon) WHERE NOT coalesce(settled, false)
+"""
+
+
+GEOCODE_BACKLOG_SQL = _backlog_sql()
+
 REVERSE_GEOCODE_SQL = f"""
 WITH s AS ({_sites_sql()}),
      g AS (SELECT place_id, latitude, longitude,

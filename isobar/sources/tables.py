@@ -24,6 +24,11 @@ def observations(spark: SparkSession, tables_dir: str, columns: list[str] | None
     return df.select(*columns) if columns else df
 
 
+def observer_readings(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The reading rows of stations where an observer sets the weather code."""
+    return load(spark, tables_dir, "observer_readings").select(*columns)
+
+
 def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "feed_files")
 

@@ -15,7 +15,7 @@ import pytest
 from isobar.session import build_session
 
 TABLES = [
-    "observations", "feed_files", "geocode_responses", "gazetteer",
+    "observations", "observer_readings", "feed_files", "geocode_responses", "gazetteer",
     "weather_codes", "compass_points", "region_countries",
 ]
 
