@@ -2,7 +2,7 @@
 
 A phrase of two to four words scores high if its words occur together more often
 than apart. The phrase counts come from a suffix tree that is cut off at four
-words and never built whole. Words are counted first, and pairs by their hashes, which
+words and never built whole. Words are counted first, then pairs and triples by their hashes, which
 tells the branches that can be frequent; suffixes end where one can't. They are
 dealt out by their first two words, or by three where one pair begins a large share
 of all suffixes, so that each group of such prefixes builds its subtrees alone.
@@ -37,7 +37,7 @@ FILTER_BITS = 1 << 26  # however many words and pairs are frequent; a full filte
 WORDS_AT_A_TIME = 1 << 14
 WORDS_NUMBERED = 1 << 16  # four word numbers fit in 64 bits
 SUFFIXES_HELD = 1 << 22
-PAIR_CODES = 1 << 31  # pairs that share a code are frequent together; the tree then tells them apart
+CODES = 1 << 31  # pairs or triples that share a code are frequent together; the tree then tells them apart
 GROUPS = 1 << 16  # of prefixes
 
 BREAK = b"\xff"  # in no UTF-8 text
@@ -73,8 +73,11 @@ def _word_hash(lang: str, word: bytes) -> int:
     return xxhash.xxh64_intdigest(lang.encode() + b" " + word)
 
 
-def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(31) + second) & np.uint64(PAIR_CODES - 1)
+def _codes(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Codes of runs of words, from the hashes of their first, second, ... words."""
+    for other in others:
+        first = mix(first * np.uint64(31) + other) & np.uint64(CODES - 1)
+    return first
 
 
 def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,13 +104,15 @@ class _Suffixes(dict):
     """Numbers the frequent words of one language and counts the suffixes that begin with two of them or more.
 
     Number 0 stands for breaks and for rare words: no phrase with one is frequent.
-    Without a filter of ``pairs`` only pairs are counted, by their codes; with
-    it, suffixes of up to MOST_WORDS words that end before a rare pair.
+    ``runs`` are filters of frequent pairs, triples and so on. While longer runs
+    have none yet, runs of one word more are counted, by their codes; with all of
+    them, suffixes of up to MOST_WORDS words that end before a rare run.
     """
 
-    def __init__(self, lang: str, words: np.ndarray, pairs: np.ndarray | None, common: np.ndarray | None):
-        self.lang, self.frequent, self.pairs, self.common = lang, words, pairs, common
-        self.most = 2 if pairs is None else MOST_WORDS
+    def __init__(self, lang: str, words: np.ndarray, runs: list[np.ndarray], common: np.ndarray | None):
+        self.lang, self.frequent, self.runs, self.common = lang, words, runs, common
+        self.most = len(runs) + 2
+        self.shortest = 2 if self.most == MOST_WORDS else self.most
         self.hashes = np.zeros(WORDS_NUMBERED, dtype=np.uint64)
         self.start()
 
@@ -134,48 +139,54 @@ class _Suffixes(dict):
             n = min(len(here), WORDS_AT_A_TIME)
             numbers = np.zeros(n + self.most, dtype=np.uint64)
             numbers[: len(here)] = list(map(self.__getitem__, here))
-            joined = (numbers[:-1] > 0) & (numbers[1:] > 0)
-            if self.pairs is not None:
-                hashes = self.hashes[numbers]
-                joined &= _passes(_pair_codes(hashes[:-1], hashes[1:]), self.pairs)
-            paths, goes_on = numbers[:n].copy(), np.ones(n, dtype=bool)
+            hashes, known = self.hashes[numbers], numbers > 0
+            frequent = []  # for each length from two words, whether the run that begins at a word can be frequent
+            codes = hashes
+            for length, run in enumerate(self.runs, 2):
+                codes = _codes(codes[:-1], hashes[length - 1 :])
+                frequent.append(_passes(codes, run))
+            paths, goes_on = numbers[:n].copy(), known[:n].copy()
             for i in range(1, self.most):
-                goes_on &= joined[i - 1 : i - 1 + n]
+                goes_on &= known[i : i + n]
+                for length, passes in enumerate(frequent[:i], 2):
+                    goes_on &= passes[i + 1 - length : i + 1 - length + n]
                 paths |= np.where(goes_on, numbers[i : i + n], np.uint64(0)) << np.uint64(16 * i)
-            self.suffixes.append(paths[paths >> np.uint64(16) > 0])
+            self.suffixes.append(paths[paths >> np.uint64(16 * (self.shortest - 1)) > 0])
             self.held += len(self.suffixes[-1])
 
     def part(self) -> pa.RecordBatch:
-        """The suffixes so far with their counts, and the group of prefixes that each belongs to; or the pair codes."""
+        """The suffixes so far with their counts, and the group of prefixes that each belongs to; or the codes of runs."""
         paths, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.suffixes]), return_counts=True)
         numbers = [((paths >> np.uint64(16 * i)) & np.uint64(0xFFFF)).astype(np.int64) for i in range(self.most)]
         names = pa.array(self.names, pa.binary())
-        codes = _pair_codes(self.hashes[numbers[0]], self.hashes[numbers[1]])
-        if self.pairs is None:
+        hashes = [self.hashes[n] for n in numbers]
+        if self.most < MOST_WORDS:
+            codes = _codes(*hashes)
             self.start()
             return pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(counts.astype(np.int32))], names=["code", "n"])
         suffixes = pc.binary_join_element_wise(*(names.take(pa.array(n)) for n in numbers), pa.scalar(b" ", pa.binary()), null_handling="skip")
-        prefix = np.where(np.isin(codes, self.common), _pair_codes(codes, self.hashes[numbers[2]]), codes)
+        codes = _codes(*hashes[:2])
+        prefix = np.where(np.isin(codes, self.common), _codes(*hashes[:3]), codes)
         self.start()
         columns = [pa.array([self.lang] * len(paths), pa.string()), pa.array((prefix % GROUPS).astype(np.int32)), suffixes, pa.array(counts.astype(np.int64))]
         return pa.RecordBatch.from_arrays(columns, names=["lang", "group", "phrase", "n"])
 
 
-def _suffixes(texts: DataFrame, words: np.ndarray, pairs: np.ndarray | None = None, common: np.ndarray | None = None) -> DataFrame:
-    """Suffixes (lang, group, phrase, n), counted in parts; without a filter of pairs only the pairs' codes (code, n)."""
+def _suffixes(texts: DataFrame, words: np.ndarray, runs: list[np.ndarray], common: np.ndarray | None = None) -> DataFrame:
+    """Suffixes (lang, group, phrase, n), counted in parts; while filters of ``runs`` are lacking, codes of the next runs (code, n)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages: dict[str, _Suffixes] = {}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if lang not in languages:
-                    languages[lang] = _Suffixes(lang, words, pairs, common)
+                    languages[lang] = _Suffixes(lang, words, runs, common)
                 yield from languages[lang].add(_words(text.as_py() or b""))
                 while sum(x.held for x in languages.values()) > SUFFIXES_HELD:
                     yield max(languages.values(), key=lambda x: x.held).part()
         yield from (x.part() for x in languages.values())
 
-    return texts.mapInArrow(counted, "code int, n int" if pairs is None else "lang string, group int, phrase binary, n long")
+    return texts.mapInArrow(counted, "code int, n int" if len(runs) + 2 < MOST_WORDS else "lang string, group int, phrase binary, n long")
 
 
 def _subtree_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,11 +234,15 @@ def phrase_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     frequent = F.col("n") >= LEAST_COUNT
     words = texts.mapInArrow(_word_counts, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).checkpoint()
     word_filter = _filter(words.where(frequent).select("lang", "phrase").mapInArrow(_word_hashes, "hash long"))
-    pairs = _suffixes(texts, word_filter).groupBy("code").agg(F.sum("n").alias("n")).where(frequent).select(F.col("code").cast("long").alias("hash"), "n").checkpoint()
+    runs, found = [], []
+    while len(runs) + 2 < MOST_WORDS:
+        codes = _suffixes(texts, word_filter, runs).groupBy("code").agg(F.sum("n").alias("n")).where(frequent)
+        found.append(codes.select(F.col("code").cast("long").alias("hash"), "n").checkpoint())
+        runs.append(_filter(found[-1]))
 
     total = words.agg(F.sum("n")).first()[0] or 0
-    common = pairs.where(F.col("n") > total // SHARE).select("hash").toArrow()["hash"].to_numpy().astype(np.uint64)  # at most SHARE rows
-    leaves = _suffixes(texts, word_filter, _filter(pairs), common)
+    common = found[0].where(F.col("n") > total // SHARE).select("hash").toArrow()["hash"].to_numpy().astype(np.uint64)  # at most SHARE rows
+    leaves = _suffixes(texts, word_filter, runs, common)
     groups = leaves.repartition("lang", "group").sortWithinPartitions("lang", "phrase").select("lang", "phrase", "n")
     nodes = groups.mapInArrow(_subtree_nodes, "lang string, phrase binary, n long")
     return words, nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(frequent).checkpoint()
