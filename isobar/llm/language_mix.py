@@ -9,7 +9,6 @@ taken; the language with the largest share in it is the prediction.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ STEPS = 6
 PENALTY = 0.01  # log-likelihood per sequence that another language must add
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _PIECE = 1 << 20
 _MIXTURE = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
@@ -69,7 +67,7 @@ class LanguageModel:
 
     def mixture(self, text: str | None) -> list[tuple[str, float]]:
         """The languages that the text mixes with their estimated shares, the largest first."""
-        if not self.languages or text is None or not _LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return []
         counts = sequence_counts(text)
         seen = np.flatnonzero(counts)
@@ -111,7 +109,9 @@ def identify(docs: DataFrame, model: LanguageModel, *more: str) -> DataFrame:
 
     ``languages`` lists every language of the text with its share, the largest first.
     A text that is null or has no letter gets ``und`` and score 0, as does every
-    text if the model knows no language. ``more`` names columns carried along.
+    text if the model knows no language. Languages with equal shares go by name.
+    Every row is judged by itself, also where rows repeat; an empty table gives
+    none. ``more`` names columns carried along.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,7 +9,7 @@ import hashlib
 import itertools
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -105,7 +105,7 @@ def test_languages_and_mixtures():
     assert [model.predict(text[lang][:200])[0] for lang in sorted(words)] == sorted(words)
     lang, share, n = model.predict(text["bb"][:600] + " " + text["cc"][:300])
     assert (lang, n) == ("bb", 2) and 0.5 < share < 0.8
-    assert model.predict("12 34 !")[0] == language_mix.UNKNOWN
+    assert {model.predict(t)[0] for t in ("12 34 !", "½ ②", "", None)} == {language_mix.UNKNOWN}
 
 
 def test_a_text_may_mix_all_languages(spark):
@@ -182,7 +182,32 @@ def test_packing_round_trip(spark, ranks):
     for pieces in by_sequence.values():
         pieces.sort(key=lambda p: p.offset)
         ends = list(itertools.accumulate(p.length for p in pieces))
-        assert [p.offset for p in pieces] == [0, *ends[:-1]] and ends[-1] in {1 << n for n in range(12)}
+        assert [p.offset for p in pieces] == [0, *ends[:-1]]
+        assert ends[-1] in {1 << n for n in range(12)} or packing.SEQUENCE - packing.LEAST_PIECE < ends[-1] < packing.SEQUENCE
+
+
+def test_packing_keeps_documents_whole_with_little_padding():
+    rng = random.Random(2)
+    lengths = [rng.choice([1, 40, 50, 2048, 5000, 30_000, *(int(rng.lognormvariate(6, 1)) + 1 for _ in range(40))]) for _ in range(6000)]
+    sequences, steady, last = packing.Sequences(0), [], []
+    for n, length in enumerate(lengths):
+        steady += sequences.add((n, 0, length, length, bytes(4 * length)))
+    for placed in sequences.finish():
+        last += placed
+    pieces = defaultdict(list)
+    for doc_id, start, length, *_ in steady + last:
+        pieces[doc_id].append((start, length))
+    for n, length in enumerate(lengths):
+        ends = list(itertools.accumulate(size for _, size in sorted(pieces[n])))
+        assert [start for start, _ in sorted(pieces[n])] == [0, *ends[:-1]] and ends[-1] == length
+    filled = Counter()
+    for _, _, length, _, sequence_id, *_ in steady:
+        filled[sequence_id] += length
+    assert all(packing.SEQUENCE - packing.LEAST_PIECE < size <= packing.SEQUENCE for size in filled.values())
+    assert sum(filled.values()) > 0.995 * packing.SEQUENCE * len(filled)
+    assert all(length >= packing.LEAST_PIECE for _, _, length, doc_tokens, *_ in steady if length < doc_tokens)
+    short = [n for n, length in enumerate(lengths) if length <= packing.SEQUENCE // 2]
+    assert sum(len(pieces[n]) == 1 for n in short) > 0.9 * len(short)
 
 
 def test_lines_of_many_documents_stay_in_the_last(spark):
