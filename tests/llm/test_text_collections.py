@@ -16,9 +16,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from isobar.llm import (
-    components, language_mix, license_scan, line_dedup, near_duplicates, packing, quality_rules, repeated_passages,
+    language_mix, license_scan, line_dedup, near_duplicates, packing, quality_rules, repeated_passages,
     source_mixing, top_scores, url_filters,
 )
+from isobar.operators import components
 
 DOCS = "doc_id long, text string, lang string, source string, row string, key long, kept string"
 
