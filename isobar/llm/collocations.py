@@ -110,7 +110,8 @@ class _Suffixes(dict):
     """
 
     def __init__(self, lang: str, words: np.ndarray, runs: list[np.ndarray], common: np.ndarray | None):
-        self.lang, self.frequent, self.runs, self.common = lang, words, runs, common
+        self.lang, self.runs, self.common = lang, runs, common
+        self.frequent = memoryview(words)  # its items are plain integers, which are quicker than numpy's one at a time
         self.most = len(runs) + 2
         self.shortest = 2 if self.most == MOST_WORDS else self.most
         self.hashes = np.zeros(WORDS_NUMBERED, dtype=np.uint64)
@@ -122,8 +123,9 @@ class _Suffixes(dict):
         self[BREAK] = 0
 
     def __missing__(self, word: bytes) -> int:
-        number, code = 0, np.uint64(_word_hash(self.lang, word))
-        if _passes(code, self.frequent):
+        number, code = 0, _word_hash(self.lang, word)
+        bit = code & (FILTER_BITS - 1)
+        if self.frequent[bit >> 3] >> (bit & 7) & 1:
             number = len(self.names)
             self.names.append(word)
             self.hashes[number] = code
