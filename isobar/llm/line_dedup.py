@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobar.llm.skew import join_groups
+from isobar.session import ensure_checkpoint_dir
 from isobar.sources.tables import load
 
 LEAST_DOCUMENTS = 3
@@ -32,9 +34,9 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines.withColumn("line", _normalised(F.col("line"))).where(F.length("line") >= LEAST_LENGTH)
     # Two hashes with different seeds make 128 bits, so that different lines are not taken for equal at any size.
     keys = lines.select("doc_id", "text_key", "position", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
-    common = keys.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
-    common = common.where(F.col("n") >= LEAST_DOCUMENTS)
-    lost = keys.join(common, ["h1", "h2"]).where("doc_id != keeper")
+    common = keys.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.count("*").alias("size"), F.max("doc_id").alias("keeper"))
+    common = common.where(F.col("n") >= LEAST_DOCUMENTS).drop("n").checkpoint()
+    lost = join_groups(keys, common, ["h1", "h2"], "size").where("doc_id != keeper")
     return lost.groupBy("doc_id", "text_key").agg(F.collect_set("position").alias("dropped"))
 
 
@@ -45,6 +47,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     share a doc_id count as one document; rows without one are not counted and
     lose nothing. An empty table gives no rows.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     positions = _repeated_lines(docs.select("doc_id", "text"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
     rows = rows.withColumn("lines", _lines(F.col("row.text")))

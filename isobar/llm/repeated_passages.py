@@ -16,7 +16,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from isobar.llm.skew import join_groups
 from isobar.session import ensure_checkpoint_dir
 from isobar.sources.tables import load
 
@@ -74,6 +76,12 @@ def _running_max(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _word_numbers(text: bytes) -> np.ndarray:
+    """For each byte, how many words begin after the first byte and up to it."""
+    blank = np.isin(np.frombuffer(text, dtype=np.uint8), (9, 10, 11, 12, 13, 32))
+    return np.concatenate([np.zeros(1, np.int32), np.cumsum(blank[:-1] & ~blank[1:], dtype=np.int32)])
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every chunk with its successor: number, first and end word, and the digest of both."""
     for batch in batches:
@@ -82,8 +90,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = borders(text)
             if len(at) < 3:
                 continue
-            blank = np.isin(np.frombuffer(text, dtype=np.uint8), (9, 10, 11, 12, 13, 32))
-            words = np.cumsum(blank[:-1] & ~blank[1:], dtype=np.int32)[at - 1]
+            words = _word_numbers(text)[at]
             digests = np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(at[:-2].tolist(), at[2:].tolist())], dtype=np.uint64)
             n = len(digests)
             columns = [np.full(n, doc_id), np.arange(n, dtype=np.int32), words[:-2], words[2:], digests.view(np.int64)]
@@ -104,8 +111,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     chunks = texts.mapInArrow(_chunks, _CHUNKS_SCHEMA)
-    owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    shared = chunks.join(owners, "digest").drop("digest")
+    owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("size"))
+    shared = join_groups(chunks, owners.where("low != high").checkpoint(), ["digest"], "size")
     # Successive chunks with the same decision make a passage; adjoining ones together must be long enough.
     shared = shared.withColumn("kept", F.col("low") == F.col("doc_id"))
     position = F.dense_rank().over(Window.partitionBy("doc_id", "kept").orderBy("chunk"))
@@ -121,6 +128,47 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return passages.select("doc_id", "first_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "also_in", "kept")
 
 
+def _without(text: bytes, passages: list[dict]) -> bytes:
+    """The text without the words that lie wholly in a passage and touch none that is kept."""
+    numbers = _word_numbers(text)
+    lost = np.zeros(int(numbers[-1]) + 2, dtype=bool)
+    for p in sorted(passages, key=lambda p: p["kept"]):
+        first, end = p["first_word"], p["first_word"] + p["n_words"]
+        if p["kept"]:
+            lost[first : end + 1] = False
+        else:
+            lost[first + 1 : end] = True
+    return np.frombuffer(text, dtype=np.uint8)[~lost[numbers]].tobytes()
+
+
+@F.arrow_udf(BinaryType())
+def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    return pa.array([_without(t, p) for t, p in zip(texts.to_pylist(), passages.to_pylist())], pa.binary())
+
+
+def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+    """The given rows, with each repeated passage only in the first document that has it.
+
+    A text loses the passages that repeated_passages() doesn't keep there, with the
+    white space behind each word. Words that a passage covers in part stay, and so
+    does what a passage kept in the same text covers: whatever is dropped stands
+    whole in a document with a smaller doc_id. Null and empty texts and rows without an id
+    stay as they are, and so do rows that share a doc_id but not the text. Equal
+    rows are treated alike. An empty table gives no rows.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    found = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words", "kept")).alias("passages"), F.bool_and("kept").alias("all_kept"))
+    found = found.where("not all_kept").select(F.col("doc_id").alias("found_id"), "passages")
+    texts = docs.groupBy(F.col("doc_id").alias("text_id")).agg(F.count_distinct(F.xxhash64("text")).alias("n_texts"))
+    found = found.join(texts.where("n_texts = 1"), F.col("found_id") == F.col("text_id")).select("found_id", "passages")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("row_id"))
+    rows = rows.join(found, F.col("row_id") == F.col("found_id"), "left")
+    # Rows without passages hand a blank to the function, so that their texts aren't copied to Python.
+    shorter = _cut(F.when(F.col("passages").isNotNull(), F.col("row.text").cast("binary")).otherwise(F.lit(b" ")), F.coalesce("passages", F.array()))
+    text = F.when(F.col("passages").isNull(), F.col("row.text")).otherwise(shorter.cast("string"))
+    return rows.select(*(text.alias(c) if c.lower() == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that several texts of the documents table share."""
     return repeated_passages(load(spark, tables_dir, "documents"))

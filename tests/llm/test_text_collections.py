@@ -52,7 +52,7 @@ def test_odd_and_empty_tables_give_defined_results(spark, ranks):
         "mix": lambda d: source_mixing.mix(d, source_mixing.LEVELS, weights),
     }
     others = {
-        "licences": lambda d: license_scan.find_licenses(d, license_scan.TEMPLATES), "passages": repeated_passages.repeated_passages,
+        "licences": lambda d: license_scan.find_licenses(d, license_scan.TEMPLATES), "passages": repeated_passages.repeated_passages, "cut": repeated_passages.drop_repeated_passages,
         "pack": lambda d: packing.pack(d, ranks), "keep_good": lambda d: quality_rules.keep_good(d, labels),
         "take": lambda d: source_mixing.take_mixture(d, source_mixing.LEVELS, weights), "keep_one": near_duplicates.keep_one_of_each,
     }
