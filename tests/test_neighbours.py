@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isobar import jobs
-from isobar.operators import neighbours
+from isobar.operators import neighbours, spatial
 from tests.conftest import dataset
 
 
@@ -50,3 +50,28 @@ def test_estimates_stay_near_exact_results(spark):
         for share, value in ((0.1, r.q10), (0.5, r.q50), (0.9, r.q90)):
             assert sum(v < value for v in found) <= (share + 0.01) * r.n and sum(v <= value for v in found) >= (share - 0.01) * r.n
     exact.unpersist()
+
+
+def test_a_point_meets_few_places_however_dense_they_lie(spark, monkeypatch):
+    rng = random.Random(3)
+    sites = [(n, rng.uniform(51, 51.2), rng.uniform(-1, -0.8)) for n in range(60)] + [(60, 51.1, -0.7), (61, 0.0, 0.0), (62, None, None)]
+    towns = [(n, rng.uniform(51, 51.2), rng.uniform(-1, -0.8), f"town {n}") for n in range(1500)]
+    towns += [(n + 1500, la, lo, "same position, larger id") for n, la, lo, _ in towns[:300]]
+    pairs, within = [], spatial.within_distance
+
+    def counted(*args, **kwargs):
+        met = within(*args, **kwargs).cache()
+        pairs.append(met.count())
+        return met
+
+    monkeypatch.setattr(spatial, "within_distance", counted)
+    got = spatial.nearest_within(spark.createDataFrame(sites, "site long, lat double, lon double"), spark.createDataFrame(towns, "id long, town_lat double, town_lon double, name string"),
+                                 10.0, ["site", "lat", "lon"], "lat", "lon", "town_lat", "town_lon", "id", ["name"])
+    want = {}
+    for n, *place in sites:
+        near = min((round(distance(place, t[1:3]) * 2 * 6371.0088, 9), t[0]) for t in towns) if place[0] is not None else (99, None)
+        want[n] = near[1] if near[0] <= 10 else None
+    rows = got.collect()
+    assert {r.site: r.id for r in rows} == want and len(rows) == len(sites)
+    assert all(r.name == (None if r.id is None else f"town {r.id}") for r in rows) and want[60] is not None
+    assert sum(pairs) < 60 * len(sites)
