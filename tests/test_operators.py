@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -98,6 +99,23 @@ def test_split_valid_puts_each_row_on_one_side(spark):
     assert [(r.line_no, r.reasons, r.Pressure) for r in quarantined] == [(3, ["Pressure:range"], "1085")]
 
 
+def test_cleaning_and_rules_stay_small_enough_to_be_compiled(spark, capsys):
+    # The JVM never compiles a method of more than 8000 bytes.
+    raw = spark.range(9).select(*[F.col("id").cast("string").alias(c) for c in S.READING_COLUMNS])
+    validation.valid_rows(validation.clean_readings(raw)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_validity_settles_values_beside_a_bound(spark):
+    row = _rows({"ForecastSiteCode": "3002", "ObservationTime": "0", "ObservationDate": "2024-01-01T00:00:00", "WindDirection": "16",
+                 "SiteName": "A (3002)", "Latitude": "60", "Longitude": "0"})
+    temperatures = ["49.99999999999999999", "50", "-50", "-50.00000000000000001", "1e1", None]
+    df = spark.createDataFrame([tuple((row | {"ScreenTemperature": t}).values()) for t in temperatures], ", ".join(f"{c} string" for c in row))
+    valid = [r["ScreenTemperature"] for r in validation.valid_rows(df).collect()]
+    assert valid == ["49.99999999999999999", "-50", None]
+
+
 def test_gate_raises_with_summary(spark):
     df = validation.clean_readings(readings(spark, [dict(GOOD, WindDirection=None)]))
     with pytest.raises(validation.ValidationFailed) as err:
