@@ -20,3 +20,16 @@ def test_the_search_for_a_nearest_place_sorts_no_pairs(spark):
     nearest = spatial._nearest_in_ring(points, spots, 5.0, "lat", "lon", [])
     assert "SortAggregate" not in plan_of(nearest)
     assert {r.id: r["__best"] and r["__best"]["__pid"] for r in nearest.collect()} == {1: 7, 2: None}
+
+
+def test_only_readings_without_a_simultaneous_report_meet_earlier_ones(spark, monkeypatch):
+    # Made-up readings and reports.
+    noon = dt.datetime(2024, 2, 9, 12)
+    place = "ForecastSiteCode long, ObservationDateTime timestamp_ntz, Latitude double, Longitude double"
+    readings = spark.createDataFrame([(1, noon, 50.0, 0.0), (2, noon + dt.timedelta(hours=2), 50.0, 0.0), (3, noon, 10.0, 0.0)], place)
+    reports = spark.createDataFrame([(7, noon, 50.5, 0.0, "far"), (8, noon, 50.1, 0.0, "near"), (9, noon - dt.timedelta(hours=1), 50.0, 0.0, "old")], f"{place}, WeatherType string")
+    met, search = [], surroundings._latest_report
+    monkeypatch.setattr(surroundings, "_latest_report", lambda some, sent: met.extend(r[0] for r in some.collect()) or search(some, sent))
+    found = surroundings.observed_weather(readings, reports).collect()
+    assert {r.ForecastSiteCode: r.observed_weather for r in found} == {1: "near", 2: "near", 3: None}
+    assert sorted(met) == [2, 3]
