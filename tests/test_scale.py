@@ -33,3 +33,12 @@ def test_only_readings_without_a_simultaneous_report_meet_earlier_ones(spark, mo
     found = surroundings.observed_weather(readings, reports).collect()
     assert {r.ForecastSiteCode: r.observed_weather for r in found} == {1: "near", 2: "near", 3: None}
     assert sorted(met) == [2, 3]
+
+
+def test_site_countries_are_deduplicated_without_the_other_readings(spark):
+    valid, t = scanned(spark, LINE_A, LINE_B), lookups(spark)
+    columns = ["ForecastSiteCode", "Latitude", "Longitude", "Region", "Country"]
+    found = enrich.site_countries(valid, t.region_countries).select(*columns)
+    whole = enrich.enrich_observations(valid, t.weather_codes, t.compass_points, t.region_countries).select(*columns).distinct()
+    assert sorted(found.collect()) == sorted(whole.collect())
+    assert "Pressure" not in plan_of(found).split("Exchange")[0]
