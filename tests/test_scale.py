@@ -22,6 +22,12 @@ def test_the_search_for_a_nearest_place_sorts_no_pairs(spark):
     assert {r.id: r["__best"] and r["__best"]["__pid"] for r in nearest.collect()} == {1: 7, 2: None}
 
 
+def test_the_cells_of_a_distance_join_are_not_broadcast(spark):
+    a = spark.createDataFrame([(50.0, 0.0)], "lat double, lon double")
+    joined = spatial.within_distance(a, a.toDF("lat2", "lon2"), 5.0, right_lat="lat2", right_lon="lon2")
+    assert "BroadcastHashJoin" not in plan_of(joined) and joined.count() == 1
+
+
 def test_only_readings_without_a_simultaneous_report_meet_earlier_ones(spark, monkeypatch):
     # Made-up readings and reports.
     noon = dt.datetime(2024, 2, 9, 12)
