@@ -48,3 +48,11 @@ def test_site_countries_are_deduplicated_without_the_other_readings(spark):
     whole = enrich.enrich_observations(valid, t.weather_codes, t.compass_points, t.region_countries).select(*columns).distinct()
     assert sorted(found.collect()) == sorted(whole.collect())
     assert "Pressure" not in plan_of(found).split("Exchange")[0]
+
+
+def test_a_file_is_judged_and_its_alerts_counted_on_all_cores(spark, tmp_path):
+    line = LINE_A.replace("-6.4", "hot")
+    rows = scanned(spark, line).select(S.SOURCE_FILE, S.LINE_NO, F.col("landed_at").alias(S.LANDED_AT), *S.READING_COLUMNS)
+    assert FS._spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    FS.FileAlertSink(str(tmp_path / "alerts"))(rows, 4)
+    assert len(list((tmp_path / "alerts" / "batch_id=4").glob("part-*"))) == 1
