@@ -56,3 +56,10 @@ def test_a_file_is_judged_and_its_alerts_counted_on_all_cores(spark, tmp_path):
     assert FS._spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     FS.FileAlertSink(str(tmp_path / "alerts"))(rows, 4)
     assert len(list((tmp_path / "alerts" / "batch_id=4").glob("part-*"))) == 1
+
+
+def test_a_batch_of_delivered_files_that_runs_again_replaces_its_rows(spark, tmp_path):
+    sink = FS.FileVerdictSink(str(tmp_path / "verdicts"), str(tmp_path / "rows"))
+    for content, rows in ((text(HEADER, LINE_A), 1), (text(HEADER), 0)):
+        sink(feed(spark, [("m/weather.20240201.x.csv", content)]), 0)
+        assert spark.read.parquet(str(tmp_path / "rows")).count() == rows
