@@ -5,7 +5,9 @@ banded readings (visibility band, temperature, pressure and wind speed
 bands), with coarser combinations used where a fine one was never seen. It
 is learnt with grouped counts (partial aggregation on each executor; the
 tables have one row per band combination, so they stay small however much
-data is read) and applied with joins on the band keys.
+data is read) and applied with joins on the band keys. Choosing and checking
+the model reads those counts too, so the readings are passed over once to learn
+from them and once to fill them.
 """
 
 from __future__ import annotations
@@ -14,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobar.operators.enrich import lookup
+from isobar.session import ensure_checkpoint_dir
 
 CODE = "SignificantWeatherCode"
 
+BANDS = ["vis_band", "temp_band", "pressure_band", "speed_band"]
+
 # Back-off levels, finest first: each is a list of feature names.
 LEVELS = [
     ["vis_band", "temp_band", "pressure_band", "speed_band"],
@@ -39,6 +44,18 @@ def features(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _bucket(df: DataFrame, mod: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(mod))
+
+
+def counts(enriched: DataFrame, mods: list[int]) -> DataFrame:
+    """``n`` readings for each band combination, code and hash of the row modulo each of ``mods`` (bucket_<mod>), stored once."""
+    ensure_checkpoint_dir(enriched.sparkSession)
+    known = enriched.where(F.col(CODE).isNotNull())
+    buckets = {f"bucket_{mod}": _bucket(known, mod) for mod in mods}
+    return features(known).withColumns(buckets).groupBy(*BANDS, CODE, *buckets).agg(F.count("*").alias("n")).checkpoint()
+
+
 # Readings with the codes' overall shares that are added to each band
 # combination's own: a rare combination so departs from the overall mode only
 # as far as its counts carry.
@@ -47,11 +64,11 @@ PRIOR_READINGS = 20.0
 
 def _mode_per_key(known: DataFrame, keys: list[str], out: str) -> DataFrame:
     """Per band combination the code with the largest weight: its own count and its share of PRIOR_READINGS."""
-    counts = known.groupBy(*keys, CODE).agg(F.count(F.lit(1)).alias("__n"))
+    counts = known.groupBy(*keys, CODE).agg(F.sum("n").alias("__n"))
     order: Column = F.struct(F.col("__n"), (-F.col(CODE)).alias("__neg_code"))
     if not keys:
         return counts.agg(F.max_by(F.col(CODE), order).alias(out))
-    overall = known.groupBy(F.col(CODE).alias("__code")).agg(F.count(F.lit(1)).alias("__all"))
+    overall = known.groupBy(F.col(CODE).alias("__code")).agg(F.sum("n").alias("__all"))
     totals = overall.agg(F.sum("__all").alias("n"), F.max("__all").alias("most"))
     prior = F.lit(PRIOR_READINGS) / totals.select("n").scalar()
     counts = counts.join(overall, F.col(CODE) == F.col("__code")).withColumn("__n", F.col("__n") + prior * F.col("__all"))
@@ -61,15 +78,13 @@ def _mode_per_key(known: DataFrame, keys: list[str], out: str) -> DataFrame:
 
 
 def fit(known: DataFrame, levels: list[list[str]] = LEVELS) -> list[DataFrame]:
-    """One table per back-off level: band key to its most frequent code (ties to the smaller code)."""
-    feats = features(known).where(F.col(CODE).isNotNull())
-    return [_mode_per_key(feats, keys, f"__pred{i}") for i, keys in enumerate(levels)]
+    """One table per back-off level of counted readings: band key to its most frequent code (ties to the smaller code)."""
+    return [_mode_per_key(known, keys, f"__pred{i}") for i, keys in enumerate(levels)]
 
 
 def predict(rows: DataFrame, model: list[DataFrame], levels: list[list[str]] = LEVELS) -> DataFrame:
-    """Rows with ``imputed_code`` from the finest level that has a prediction, and that ``imputed_level``."""
-    out = features(rows)
-    preds = []
+    """Rows with bands, with ``imputed_code`` from the finest level that has a prediction, and that ``imputed_level``."""
+    out, preds = rows, []
     for i, (keys, table) in enumerate(zip(levels, model)):
         if keys:
             out = out.join(table, on=keys, how="left")
@@ -77,29 +92,31 @@ def predict(rows: DataFrame, model: list[DataFrame], levels: list[list[str]] = L
         else:
             preds.append(table.select(f"__pred{i}").scalar())
     level = F.coalesce(*[F.when(p.isNotNull(), F.lit(i)) for i, p in enumerate(preds)])
-    drop = [f"__pred{i}" for i, keys in enumerate(levels) if keys] + ["vis_band", "temp_band", "pressure_band", "speed_band"]
+    drop = [f"__pred{i}" for i, keys in enumerate(levels) if keys]
     return out.withColumns({"imputed_code": F.coalesce(*preds), "imputed_level": level}).drop(*drop)
 
 
-def _bucket(df: DataFrame, mod: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(mod))
+def _share(guess: Column) -> Column:
+    """The share of counted readings whose code is guessed right."""
+    right = (guess == F.col(CODE)).cast("double")
+    return F.sum(right * F.col("n")) / F.sum(F.when(right.isNotNull(), F.col("n")))
 
 
 def select_levels(known: DataFrame, validate_mod: int = 5) -> list[list[str]]:
-    """Back-off chain chosen on held-out rows: the finest level whose validation
+    """Back-off chain chosen on held-out ones of the counted readings: the finest level whose validation
     accuracy is best (ties go to the coarser level), then the global mode.
 
     When the readings carry no signal about the code, this falls back to the
     most frequent code, which is the best constant guess.
     """
-    bucket = _bucket(known, validate_mod)
+    bucket = F.col(f"bucket_{validate_mod}")
     train, check = known.where(bucket != 0), known.where(bucket == 0)
     best, best_acc = [[]], None
     for keys in reversed(LEVELS):
         chain = [keys, []] if keys else [[]]
         scored = predict(check, fit(train, levels=chain), levels=chain)
-        row = scored.agg(F.avg((F.col("imputed_code") == F.col(CODE)).cast("double")).alias("a"), F.count(F.lit(1)).alias("n")).first()
-        acc, n = row["a"] or 0.0, max(row["n"], 1)
+        row = scored.agg(_share(F.col("imputed_code")).alias("a"), F.sum("n").alias("n")).first()
+        acc, n = row["a"] or 0.0, row["n"] or 1
         # A finer level must beat the current choice by two standard errors.
         margin = 0.0 if best_acc is None else 2.0 * (best_acc * (1.0 - best_acc) / n) ** 0.5
         if best_acc is None or acc > best_acc + margin:
@@ -109,24 +126,24 @@ def select_levels(known: DataFrame, validate_mod: int = 5) -> list[list[str]]:
 
 def impute_missing(enriched: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """Enriched rows without a weather code, with the imputed code and its label."""
-    known = enriched.where(F.col(CODE).isNotNull())
+    known = counts(enriched, [5])
     levels = select_levels(known)
-    missing = enriched.where(F.col(CODE).isNull())
-    out = predict(missing, fit(known, levels=levels), levels=levels)
+    missing = features(enriched.where(F.col(CODE).isNull()))
+    out = predict(missing, fit(known, levels=levels), levels=levels).drop(*BANDS)
     return lookup(out, weather_codes, "imputed_code", "code", "label", "imputed_weather_type")
 
 
 def holdout_accuracy(enriched: DataFrame, holdout_mod: int = 10) -> DataFrame:
     """Accuracy on known codes held out by a hash of the row, beside the global-mode baseline."""
-    known = enriched.where(F.col(CODE).isNotNull())
-    bucket = _bucket(known, holdout_mod)
+    known = counts(enriched, [5, holdout_mod])
+    bucket = F.col(f"bucket_{holdout_mod}")
     train = known.where(bucket != 0)
     test = known.where(bucket == 0)
     levels = select_levels(train)
     scored = predict(test, fit(train, levels=levels), levels=levels)
     baseline = fit(train, levels=[[]])[0].select("__pred0").scalar()
     return scored.agg(
-        F.count(F.lit(1)).alias("held_out"),
-        F.avg((F.col("imputed_code") == F.col(CODE)).cast("double")).alias("accuracy"),
-        F.avg((baseline == F.col(CODE)).cast("double")).alias("baseline_accuracy"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("held_out"),
+        _share(F.col("imputed_code")).alias("accuracy"),
+        _share(baseline).alias("baseline_accuracy"),
     )

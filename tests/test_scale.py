@@ -50,6 +50,16 @@ def test_site_countries_are_deduplicated_without_the_other_readings(spark):
     assert "Pressure" not in plan_of(found).split("Exchange")[0]
 
 
+def test_the_weather_code_model_reads_stored_counts(spark, tmp_path):
+    # Made-up readings.
+    rows = spark.range(200).select(
+        "id", (F.col("id") % 7).alias("SignificantWeatherCode"), F.lit("good").alias("VisibilityDescription"), F.lit(1.5).alias("ScreenTemperature"),
+        F.lit(1000).alias("Pressure"), F.lit(3).alias("WindSpeed"))
+    rows.write.parquet(str(tmp_path / "readings"))
+    scored = imputation.holdout_accuracy(spark.read.parquet(str(tmp_path / "readings")))
+    assert scored.inputFiles() == [] and scored.first().held_out > 0
+
+
 def test_a_file_is_judged_and_its_alerts_counted_on_all_cores(spark, tmp_path):
     line = LINE_A.replace("-6.4", "hot")
     rows = scanned(spark, line).select(S.SOURCE_FILE, S.LINE_NO, F.col("landed_at").alias(S.LANDED_AT), *S.READING_COLUMNS)
