@@ -60,6 +60,15 @@ def test_the_weather_code_model_reads_stored_counts(spark, tmp_path):
     assert scored.inputFiles() == [] and scored.first().held_out > 0
 
 
+def test_a_backlog_of_files_is_taken_in_one_batch(spark, tmp_path):
+    for number in range(3):
+        batch(spark, "2024-02-09T00:00:00", f"{number}.0").write.parquet(str(tmp_path / "landing" / str(number)))
+    sizes = []
+    stream = FS.file_stream(spark, str(tmp_path / "landing" / "*"), FS.OBSERVATION_SCHEMA, files_per_batch=None)
+    FS.run(stream, lambda rows, _: sizes.append(rows.count()), str(tmp_path / "checkpoint"))
+    assert sizes == [3]
+
+
 def test_a_file_is_judged_and_its_alerts_counted_on_all_cores(spark, tmp_path):
     line = LINE_A.replace("-6.4", "hot")
     rows = scanned(spark, line).select(S.SOURCE_FILE, S.LINE_NO, F.col("landed_at").alias(S.LANDED_AT), *S.READING_COLUMNS)
