@@ -279,9 +279,7 @@ def test_plain_decimal_text_round_trips(spark):
 
 
 def test_no_python_udf_in_core_plans(spark):
-    from tests.conftest import dataset
-    from isobar import jobs
-
+        
     for job in (jobs.enrich_observations, jobs.violation_report, jobs.reverse_geocode, jobs.csv_scan):
         plan = job(spark, dataset("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -327,3 +325,17 @@ def test_hour_gaps_do_not_depend_on_the_time_zone(spark, zone):
             "2024-03-30 22:00:00", "2024-04-01 03:00:00", 3, 27)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_ordinary_rows_are_settled_without_trying_each_rule(spark):
+    usual = ["7411", "0", "2024-02-09T00:00:00", "3", "21", None, "4200", "-6.4", "1021", "15", "TARN (7411)", "51.402", "-3.77", "Wales", None]
+    # One made-up fault, or an odd but valid cell, in each of the other rows.
+    changes = {0: ["999", None, "7411.0"], 1: ["24"], 2: ["2024-02-30T00:00:00"], 6: ["125000", "4200.0"], 7: ["1e1", "49.99999999999999999999"], 10: ["A_B"]}
+    rows = [usual] + [[*usual[:i], cell, *usual[i + 1:]] for i, cells in changes.items() for cell in cells]
+    clean = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in S.READING_COLUMNS))
+    plain = F.expr(validation._plainly_valid_sql(clean.columns))
+    ruled = F.size(validation.failure_reasons(clean.columns)) == 0
+    got = clean.select(plain.alias("plain"), validation.validity(clean.columns).alias("valid"), ruled.alias("ruled")).collect()
+    assert got[0] == (True, True, True)
+    assert all(r.valid == r.ruled and (r.ruled or not r.plain) for r in got)
+    assert {r.ruled for r in got[1:]} == {True, False}
