@@ -257,3 +257,29 @@ def test_a_stream_table_has_only_the_declared_columns(spark, tmp_path):
     assert FS.read_table(spark, path, "a int, b string").columns == ["a", "b"]
     spark.createDataFrame([(1, "x", 7)], "a int, b string, batch_id int").write.partitionBy("batch_id").parquet(path)
     assert [tuple(r) for r in FS.read_table(spark, path, "a int, b string").collect()] == [(1, "x")]
+
+
+def counted_passes(df, column, seen):
+    """The rows of ``df``, counting in ``seen`` how often ``column`` is read."""
+
+    def note(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(note, "string").asNondeterministic()(column))
+
+
+def two_months(spark):
+    """Made-up clean readings of one station, delivered in two months."""
+    cells = ["7411", "5", "2024-02-09T00:00:00", "3", "21", None, "4200", "-6.4", "1021", "15", "QUARRY FLATS (7411)", "51.402", "-3.77", "Wales", None]
+    rows = [(f"weather.2024{month}01.csv", line, dt.datetime(2024, 4, 1), *cells) for month in ("02", "03") for line in (1, 2)]
+    columns = [f"{c} string" for c in S.READING_COLUMNS]
+    return spark.createDataFrame(rows, ", ".join(["source_file string", "line_no bigint", "landed_at timestamp_ntz", *columns]))
+
+
+def test_station_dimension_reads_the_readings_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    rows = counted_passes(two_months(spark), "SiteName", seen)
+    got = incremental.upsert_months(rows, lookups(spark).region_countries, str(tmp_path / "dim"))
+    assert [(r.SiteName, r.readings) for r in got.collect()] == [("Quarry Flats", 4)]
+    assert seen.value == 4
