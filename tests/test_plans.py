@@ -277,6 +277,14 @@ def two_months(spark):
     return spark.createDataFrame(rows, ", ".join(["source_file string", "line_no bigint", "landed_at timestamp_ntz", *columns]))
 
 
+def test_month_loads_read_the_readings_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    got = incremental.load_months(counted_passes(two_months(spark), "SiteName", seen), lookups(spark), str(tmp_path / "store"))
+    assert got.count() == 1
+    assert seen.value == 4
+    assert [p.name for p in tmp_path.iterdir()] == ["store"]
+
+
 def test_station_dimension_reads_the_readings_once(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
     rows = counted_passes(two_months(spark), "SiteName", seen)
